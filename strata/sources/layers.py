@@ -66,6 +66,16 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return None if not name else f"{table}/{name}"
 
 
+def list_versions(spark: SparkSession, table: str) -> list[str]:
+    """Names of the committed version folders of a versioned table, sorted."""
+    fs, hpath, _ = _fs(spark, table)
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith("v-")
+                  and fs.exists(_fs(spark, f"{table}/{n}/_SUCCESS")[1]))
+
+
 def publish_version(df: DataFrame, table: str, version: str | None = None) -> str:
     """Write ``df`` as a new version of ``table`` and make it current.
 
