@@ -21,6 +21,11 @@ TIMESTAMP_PATTERN = (r"^(\d{4}-\d{2}-\d{2})"
                      r"(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?"
                      r"(?:Z|[+-]\d{2}:\d{2})?$")
 
+# The same shape with the fraction cut to six digits, for the rewrite.
+TIMESTAMP_REWRITE = (r"^(\d{4}-\d{2}-\d{2})"
+                     r"(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?\d*)?"
+                     r"(?:Z|[+-]\d{2}:\d{2})?$")
+
 # Text read as a boolean after trimming and lower-casing.
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]
@@ -40,13 +45,11 @@ def parse_date_text(c) -> Column:
 def parse_timestamp_text(c) -> Column:
     """A date or date-time text as ``timestamp_ntz`` (wall time, zone dropped).
 
-    A date alone means midnight. Fractions beyond microseconds are cut."""
+    A date alone means midnight. Fractions beyond microseconds are cut. One
+    guard and one rewrite to ``yyyy-MM-dd HH:mm:ss[.ffffff]``, then a cast."""
     text = F.trim(_col(c))
-    day = F.regexp_extract(text, TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(text, TIMESTAMP_PATTERN, 2)
-    fraction = F.substring(F.regexp_extract(text, TIMESTAMP_PATTERN, 3), 1, 7)
-    wall = F.concat(day, F.lit(" "),
-                    F.when(clock == "", F.lit("00:00:00")).otherwise(clock), fraction)
+    wall = F.regexp_replace(text, TIMESTAMP_REWRITE, "$1 $2$3")
+    wall = F.when(wall.endswith(" "), F.concat(wall, F.lit("00:00:00"))).otherwise(wall)
     return F.when(text.rlike(TIMESTAMP_PATTERN), wall.try_cast("timestamp_ntz"))
 
 

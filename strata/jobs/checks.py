@@ -11,7 +11,7 @@ from strata.jobs.layers import BRONZE_SQL, DIMENSION_SQL, EXCEPTIONS_SQL, STAGIN
 from strata.operators import checks
 from strata.plans import players
 from strata.plans.player_checks import load_rules, run_player_checks as _run_player_checks
-from strata.session import fresh_dir
+from strata.session import fresh_dir, materialize
 from strata.sources.tables import read_table
 
 # Staged e-mails must look like local-part@domain.label; '$' is the very end.
@@ -27,7 +27,7 @@ ACCEPTED_CODES = {"national_id_type_code": [1, 2, 3], "currency_code": [4, 14],
 
 def run_player_checks(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """The declared checks of ``check_rules`` over staging and the gold tables."""
-    layers = player_layers(staging(spark, root, as_of), as_of)
+    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
     rules = load_rules(read_table(spark, root, "check_rules"))
     return _run_player_checks(rules, layers.staging, layers.dimension, layers.exceptions,
                               layers.mart)

@@ -61,3 +61,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
+    shared checkpoint folder, for results that several later steps read; a
+    lost executor does not force the whole upstream plan to run again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
