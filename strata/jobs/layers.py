@@ -93,7 +93,7 @@ LATEST_BRONZE_SQL = (
 )
 
 # Staging over the deduplicated bronze rows, run time 2027-01-01.
-STAGING_SQL = (
+STAGING_SELECT_SQL = (
     "SELECT id AS player_id, db, alias, type, regulatory_status, "
     "CASE national_id_type WHEN 'PASAPORTE' THEN 1 WHEN 'EXTRANJERIA' THEN 2 WHEN 'DNI' THEN 3 "
     "ELSE 1 END::INTEGER AS national_id_type_code, "
@@ -119,7 +119,7 @@ STAGING_SQL = (
 
 # Common prefix: bronze, latest and staging as named subqueries.
 STAGING_CTE = (f"WITH bronze AS ({BRONZE_SQL}), latest AS ({LATEST_BRONZE_SQL}), "
-               f"staging AS ({STAGING_SQL}) ")
+               f"staging AS ({STAGING_SELECT_SQL}) ")
 
 DIMENSION_SQL = (
     "SELECT player_id, db, alias, first_name, last_name, email, city, state, province, "
@@ -135,7 +135,7 @@ EXCEPTIONS_SQL = (
     "is_id_missing FROM staging WHERE is_underage OR is_id_missing"
 )
 
-CITY_MART_SQL = (
+CITY_MART_SELECT_SQL = (
     "SELECT city, currency_code, count(*)::BIGINT AS players, "
     "count(*) FILTER (WHERE verified)::BIGINT AS verified_players, "
     "avg(tenure_days)::DOUBLE AS avg_tenure_days FROM dimension GROUP BY ALL"
@@ -145,7 +145,7 @@ BUILD_BRONZE_SQL = BRONZE_SQL
 STAGE_PLAYERS_SQL = STAGING_CTE + "SELECT * FROM staging"
 BUILD_PLAYER_DIMENSION_SQL = STAGING_CTE + DIMENSION_SQL
 BUILD_COMPLIANCE_EXCEPTIONS_SQL = STAGING_CTE + EXCEPTIONS_SQL
-BUILD_CITY_MART_SQL = (STAGING_CTE + f", dimension AS ({DIMENSION_SQL}) " + CITY_MART_SQL)
+BUILD_CITY_MART_SQL = (STAGING_CTE + f", dimension AS ({DIMENSION_SQL}) " + CITY_MART_SELECT_SQL)
 LATEST_ROW_PER_PLAYER_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
     "_loaded_at DESC NULLS LAST, _file_name DESC NULLS LAST, "
