@@ -9,6 +9,7 @@ from strata.functions import is_blank
 from strata.jobs.common import RUN_TIME, bronze, player_layers, raw, staging
 from strata.jobs.layers import BRONZE_SQL, DIMENSION_SQL, EXCEPTIONS_SQL, STAGING_CTE
 from strata.operators import checks
+from strata.operators.typing import unreadable
 from strata.plans import players
 from strata.plans.player_checks import load_rules, run_player_checks as _run_player_checks
 from strata.session import fresh_dir, materialize
@@ -104,15 +105,7 @@ def check_gold_keys_in_staging(spark: SparkSession, root: str, as_of: str = RUN_
 def unreadable_values(raw_df: DataFrame) -> DataFrame:
     """One row per raw row and typed column whose text is present but could not
     be read; each column's typed value is computed on the same scan."""
-    names = list(players.TYPE_PARSERS)
-    flagged = raw_df.select(
-        "id", "_file_name", "_loaded_at",
-        *[F.when(F.col(c).isNotNull() & players.TYPE_PARSERS[c](c).isNull(), F.col(c))
-          .alias(c) for c in names])
-    pairs = ", ".join(f"'{c}', {c}" for c in names)
-    return (flagged.selectExpr("id", "_file_name", "_loaded_at",
-                               f"stack({len(names)}, {pairs}) AS (column_name, raw_value)")
-            .where(F.col("raw_value").isNotNull()))
+    return unreadable(raw_df, players.TYPE_PARSERS, ["id", "_file_name", "_loaded_at"])
 
 
 def quarantine_unparseable_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from strata.functions import (as_of_literal, calendar_day_diff, calendar_year_di
                               normalize_email, parse_bool_text, parse_date_text,
                               parse_timestamp_text, status_code)
 from strata.operators.dedup import latest_per_key
+from strata.operators.typing import lenient_cast
 
 # The 24 columns of a landing CSV batch, in file order.
 LANDING_COLUMNS = [
@@ -69,8 +70,7 @@ TRACKED_COLUMNS = ["alias", "regulatory_status", "verified", "city"]
 def build_bronze(raw: DataFrame) -> DataFrame:
     """Type birth date, registration time and verified flag; unreadable text
     becomes NULL, no row is dropped, column order is kept."""
-    return raw.select(*[TYPE_PARSERS[c](c).alias(c) if c in TYPE_PARSERS else F.col(c)
-                        for c in raw.columns])
+    return lenient_cast(raw, TYPE_PARSERS)
 
 
 def latest_deliveries(df: DataFrame, key: str = "id") -> DataFrame:
