@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (as_of_literal, calendar_day_diff, calendar_year_diff,
-                              currency_code, exact_age, flag_future_date, flag_invalid_email,
+                              currency_code, flag_future_date, flag_invalid_email,
                               flag_missing_id, flag_underage, gender_code, id_type_code,
                               normalize_email, parse_bool_text, parse_date_text,
                               parse_timestamp_text, status_code)
@@ -61,8 +61,6 @@ EXCEPTION_COLUMNS = [
     "is_underage", "is_id_missing",
 ]
 
-MART_COLUMNS = ["city", "currency_code", "players", "verified_players", "avg_tenure_days"]
-
 # Columns the type-2 status history tracks per player.
 TRACKED_COLUMNS = ["alias", "regulatory_status", "verified", "city"]
 
@@ -136,8 +134,3 @@ def city_mart(dimension: DataFrame) -> DataFrame:
                  F.avg("tenure_days").alias("avg_tenure_days"))
             .orderBy(F.col("players").desc(), F.col("city").asc_nulls_first(),
                      F.col("currency_code").asc()))
-
-
-def with_exact_age(staged: DataFrame) -> DataFrame:
-    """Adds ``exact_age``: completed years at the registration date."""
-    return staged.withColumn("exact_age", exact_age("birth_date", "created_date"))

@@ -76,7 +76,40 @@ def list_versions(spark: SparkSession, table: str) -> list[str]:
                   and fs.exists(_fs(spark, f"{table}/{n}/_SUCCESS")[1]))
 
 
-def publish_version(df: DataFrame, table: str, version: str | None = None) -> str:
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """Values of a partition column present in a table, from its folder names
+    (metadata only; one entry per partition, never per row)."""
+    fs, hpath, _ = _fs(spark, table)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    return sorted(s.getPath().getName()[len(prefix):] for s in fs.listStatus(hpath)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    _write_text(spark, path, "\n".join(lines))
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        out, line = [], reader.readLine()
+        while line is not None:
+            if str(line):
+                out.append(str(line))
+            line = reader.readLine()
+        return out
+    finally:
+        stream.close()
+
+
+def publish_version(df: DataFrame, table: str, version: str | None = None,
+                    before_swap=None) -> str:
     """Write ``df`` as a new version of ``table`` and make it current.
 
     ``version`` names the version folder; passing the same name again (a
@@ -85,6 +118,8 @@ def publish_version(df: DataFrame, table: str, version: str | None = None) -> st
     name = f"v-{version or uuid.uuid4().hex}"
     path = f"{table}/{name}"
     df.write.mode("overwrite").parquet(path)
+    if before_swap is not None:
+        before_swap(path)
     staging = f"{table}/.{POINTER}-{uuid.uuid4().hex}"
     _write_text(spark, staging, name)
     fs, src, jvm = _fs(spark, staging)

@@ -11,7 +11,6 @@ same merge written out compacts the target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.incremental import merge_upsert, rows_since
@@ -54,7 +53,3 @@ def current_target(spark: SparkSession, base: DataFrame, state_table: str) -> Da
     if changes is None:
         return base
     return merge_upsert(base, changes, [KEY]).select(*base.columns)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

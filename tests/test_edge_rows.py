@@ -1,4 +1,4 @@
-"""Hand-worked expectations for single players, independent of any oracle."""
+"""Hand-worked expectations for single players, worked out by hand, not by a second engine."""
 
 import datetime as dt
 

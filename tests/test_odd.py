@@ -1,4 +1,4 @@
-"""Every job with a reference statement, over the small tables with NULLs,
+"""Every job with a DuckDB statement, over the small tables with NULLs,
 repeated rows and repeated keys."""
 
 import pytest
