@@ -1,7 +1,14 @@
+from collections import Counter
+
 import pytest
 
 from strata.jobs import history, incremental
-from tests.compare import assert_same_rows
+from strata.jobs.common import staging
+from strata.operators.scd2 import scd2_snapshot
+from strata.plans import players
+from strata.plans.daily_run import HISTORY_SCHEMA
+from strata.sources.history_store import HistoryStore
+from tests.compare import assert_same_rows, spark_rows
 
 CASES = [(m, name) for m, names in [
     (incremental, ["high_water_mark", "rows_since_mark", "upsert_incremental_players",
@@ -16,3 +23,18 @@ CASES = [(m, name) for m, names in [
 def test_job_matches_sql(spark, sf001, duck, module, name):
     sql = getattr(module, name.upper() + "_SQL")
     assert_same_rows(getattr(module, name)(spark, sf001), duck, sql)
+
+
+def test_split_history_store_matches_full_snapshot(spark, sf001, tmp_path):
+    """Snapshotting only the open versions and appending the closed ones gives
+    the same history as snapshotting the whole history; a rerun changes nothing."""
+    full_history = history.status_history(spark, sf001)
+    current = staging(spark, sf001).select("player_id", *players.TRACKED_COLUMNS, "_loaded_at")
+    expected = history.snapshot(full_history, staging(spark, sf001))
+    store = HistoryStore(spark, str(tmp_path / "history"), HISTORY_SCHEMA)
+    store.seed(full_history)
+    for _ in range(2):
+        store.write("20270101000000", scd2_snapshot(store.open_before("20270101000000"), current,
+                                                    "player_id", players.TRACKED_COLUMNS,
+                                                    "_loaded_at"))
+    assert Counter(spark_rows(store.read())) == Counter(spark_rows(expected))
