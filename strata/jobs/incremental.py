@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from strata.jobs.common import EMPTY_MARK, bronze, raw
 from strata.jobs.layers import BRONZE_SQL, _tiebreak
 from strata.operators import incremental
+from strata.operators.dedup import latest_per_key
 from strata.plans import players
 from strata.session import fresh_dir
 from strata.sources.layers import publish_version
 from strata.sources.tables import read_table
 
 
+# Delivered columns compared by the change report (load metadata excluded).
+COMPARED_COLUMNS = [c for c in players.STATE_COLUMNS
+                    if c not in ("player_id", "_file_name", "_loaded_at")]
+
+
 def player_state(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "player_state")
 
@@ -84,6 +90,18 @@ def late_rows_missed_by_mark(spark: SparkSession, root: str) -> DataFrame:
            | (F.col("state_loaded_at") < F.col("newest_skipped_at"))))
 
 
+def upsert_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the next incremental run will do to each player it touches:
+    ``insert`` (no stored row; NULL keys never match) or ``update``, and which
+    delivered columns change (NULL equals NULL), before anything is written."""
+    state = player_state(spark, root)
+    mark = current_mark(state)
+    delivered = players.to_state_rows(bronze(spark, root))
+    changes = latest_per_key(incremental.rows_since(delivered, "_loaded_at", mark),
+                             ["player_id"], players.NEWEST_FIRST)
+    return incremental.change_report(state, changes, "player_id", COMPARED_COLUMNS)
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 _MARK = ("(SELECT coalesce(max(_loaded_at), TIMESTAMP '1900-01-01 00:00:00') "
@@ -123,3 +141,14 @@ LATE_ROWS_MISSED_BY_MARK_SQL = (
     "(st.s IS NULL OR p._loaded_at > st.s))::BIGINT AS skipped_rows "
     f"FROM raw_ids r LEFT JOIN st USING (player_id) WHERE r.n <= {_MARK} "
     "AND (st.s IS NULL OR st.s < r.n)")
+
+_CHANGED = ", ".join(f"CASE WHEN c.{col} IS DISTINCT FROM s.{col} THEN '{col}' END"
+                     for col in COMPARED_COLUMNS)
+
+UPSERT_CHANGE_REPORT_SQL = (
+    f"WITH bronze AS ({BRONZE_SQL}), changes AS (SELECT {_STATE_COLS} FROM ("
+    + _NEWEST.format(where=f"WHERE _loaded_at > {_MARK}") + ")), "
+    "st AS (SELECT * FROM player_state WHERE player_id IS NOT NULL) "
+    "SELECT c.player_id, CASE WHEN s.player_id IS NULL THEN 'insert' ELSE 'update' END AS action, "
+    f"CASE WHEN s.player_id IS NULL THEN []::VARCHAR[] ELSE list_filter([{_CHANGED}], lambda x: x IS NOT NULL) "
+    "END AS changed_columns FROM changes c LEFT JOIN st s ON c.player_id = s.player_id")

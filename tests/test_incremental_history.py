@@ -38,3 +38,8 @@ def test_split_history_store_matches_full_snapshot(spark, sf001, tmp_path):
                                                     "player_id", players.TRACKED_COLUMNS,
                                                     "_loaded_at"))
     assert Counter(spark_rows(store.read())) == Counter(spark_rows(expected))
+
+
+def test_upsert_change_report(spark, sf001, duck):
+    assert_same_rows(incremental.upsert_change_report(spark, sf001), duck,
+                     incremental.UPSERT_CHANGE_REPORT_SQL)
