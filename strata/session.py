@@ -15,12 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall time, adaptive execution with
-# partition coalescing and skew-join splitting.
+# partition coalescing and skew-join splitting, and broadcast joins chosen
+# only at run time from measured sizes (the planner's static estimate comes
+# from compressed file sizes and is no bound on the data).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.ansi.enabled": "true",
 }
 
