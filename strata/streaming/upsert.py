@@ -1,55 +1,77 @@
 """Streaming upsert of raw deliveries into the upserted player table.
 
-The target is kept as its starting table (never rewritten by the stream)
-plus a keyed change state: the newest delivery per player among rows loaded
-after the bookmark, folded in micro-batch by micro-batch. Reading the target
-merges the two (merge on read), so a micro-batch costs work in proportion to
-the players changed since the bookmark rather than to the whole table; the
-same merge written out compacts the target.
+The stream types each delivery, keeps rows loaded after the bookmark (fixed
+when the stream starts) and reduces them with a streaming aggregation of
+``max(struct(_loaded_at, _file_name, row))`` per player in update mode:
+Spark's state store keeps every player's newest change, so an older late row
+never replaces a newer one, and each micro-batch emits only the players whose
+newest change moved. ``foreachBatch`` writes those rows to the micro-batch's
+own partition of a change log (dynamic partition overwrite), so a micro-batch
+replayed after a restart rewrites the same partition. A micro-batch costs
+work in proportion to its own rows.
+
+The target is the starting table merged with the newest logged change per
+player (merge on read); writing that merge out compacts the target.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.operators.dedup import latest_per_key
 from strata.operators.incremental import merge_upsert, rows_since
 from strata.plans import players
-from strata.streaming.state import LatestByKey
+from strata.sources.layers import exists
 
 KEY = "player_id"
+# Partition column of the change log: one value per micro-batch.
+LOG_BATCH = "_stream_batch"
 
 
-def change_state(spark: SparkSession, table: str) -> LatestByKey:
-    return LatestByKey(spark, table, [KEY], players.NEWEST_FIRST)
+def newest_changes(deliveries: DataFrame, mark) -> DataFrame:
+    """Per player, the newest typed delivery loaded after ``mark``; on a stream
+    this is a stateful aggregation to run in update mode."""
+    typed = players.to_state_rows(players.build_bronze(deliveries.select(*players.RAW_COLUMNS)))
+    return latest_per_key(rows_since(typed, "_loaded_at", mark), [KEY], players.NEWEST_FIRST)
 
 
-def upsert_batch_writer(spark: SparkSession, state_table: str, mark):
-    """``foreachBatch``: type the delivered rows, keep those after the bookmark
-    and fold them into the change state."""
-    state = change_state(spark, state_table)
+def change_log_writer(log_table: str):
+    """``foreachBatch``: append the players changed by a micro-batch to its own
+    partition of the change log."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = players.to_state_rows(players.build_bronze(batch.select(*players.RAW_COLUMNS)))
-        state.fold(rows_since(typed, "_loaded_at", mark), batch_id)
+        (batch.select(*players.STATE_COLUMNS).withColumn(LOG_BATCH, F.lit(f"{batch_id:012d}"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOG_BATCH).parquet(log_table))
 
     return write_batch
 
 
-def start_upsert_stream(spark: SparkSession, deliveries: DataFrame, state_table: str,
+def start_upsert_stream(spark: SparkSession, deliveries: DataFrame, log_table: str,
                         checkpoint: str, mark, batch_fn=None,
                         available_now: bool = True) -> StreamingQuery:
     """Start merging a stream of raw deliveries; the bookmark is fixed at start."""
-    fn = batch_fn or upsert_batch_writer(spark, state_table, mark)
-    writer = deliveries.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    fn = batch_fn or change_log_writer(log_table)
+    writer = (newest_changes(deliveries, mark).writeStream.outputMode("update")
+              .foreachBatch(fn).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_target(spark: SparkSession, base: DataFrame, state_table: str) -> DataFrame:
-    """The upserted table now: the starting table with the folded changes merged in."""
-    changes = change_state(spark, state_table).current()
+def logged_changes(spark: SparkSession, log_table: str) -> DataFrame | None:
+    """The newest logged change per player."""
+    if not exists(spark, log_table):
+        return None
+    log = spark.read.parquet(log_table).select(*players.STATE_COLUMNS)
+    return latest_per_key(log, [KEY], players.NEWEST_FIRST)
+
+
+def current_target(spark: SparkSession, base: DataFrame, log_table: str) -> DataFrame:
+    """The upserted table now: the starting table with the logged changes merged in."""
+    changes = logged_changes(spark, log_table)
     if changes is None:
         return base
     return merge_upsert(base, changes, [KEY]).select(*base.columns)

@@ -68,15 +68,15 @@ def test_stream_upsert_equals_batch_upsert(spark, tmp_path):
                               RAW_SCHEMA)))
     mark = mark_value(base, "_loaded_at", "1900-01-01 00:00:00")
     stream = land(spark, str(tmp_path / "in"))
-    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
 
     def start(crash):
-        fn = upsert.upsert_batch_writer(spark, state, mark)
-        return upsert.start_upsert_stream(spark, stream, state, ckpt, mark,
+        fn = upsert.change_log_writer(log)
+        return upsert.start_upsert_stream(spark, stream, log, ckpt, mark,
                                           batch_fn=FailAfter(fn, 1) if crash else fn)
 
     run_twice(start)
-    got = upsert.current_target(spark, base, state)
+    got = upsert.current_target(spark, base, log)
     typed = players.to_state_rows(players.build_bronze(all_rows(spark)))
     expected = upsert_newest(base, typed, ["player_id"], players.NEWEST_FIRST, mark)
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(expected), key=str)
