@@ -82,12 +82,12 @@ def to_state_rows(bronze: DataFrame) -> DataFrame:
     return bronze.withColumnRenamed("id", "player_id").select(*STATE_COLUMNS)
 
 
-def stage_latest(latest: DataFrame, as_of) -> DataFrame:
-    """Staging columns over rows that are already one per player."""
+def staging_expressions(as_of) -> dict[str, Column]:
+    """The computed staging columns, as expressions over one typed delivery."""
     now = as_of_literal(as_of)
     email = normalize_email("email")
     age = calendar_year_diff("birth_date", "created_date")
-    columns: dict[str, Column] = {
+    return {
         "player_id": F.col("id"),
         "national_id_type_code": id_type_code("national_id_type"),
         "currency_code": currency_code("currency"),
@@ -100,6 +100,18 @@ def stage_latest(latest: DataFrame, as_of) -> DataFrame:
         "is_underage": flag_underage("birth_date", age),
         "is_id_missing": flag_missing_id("national_id"),
     }
+
+
+def in_dimension(columns: dict[str, Column]) -> Column:
+    """Whether a staged player belongs in the dimension: a usable e-mail and
+    known to be an adult (an unknown underage flag excludes)."""
+    return (~columns["is_email_invalid"]) & F.coalesce(columns["is_underage"] == F.lit(False),
+                                                        F.lit(False))
+
+
+def stage_latest(latest: DataFrame, as_of) -> DataFrame:
+    """Staging columns over rows that are already one per player."""
+    columns = staging_expressions(as_of)
     return latest.select(*[columns[c].alias(c) if c in columns else F.col(c)
                            for c in STAGING_COLUMNS])
 
@@ -114,7 +126,8 @@ def player_dimension(staged: DataFrame, as_of) -> DataFrame:
     """Players with a usable e-mail who are known adults, with tenure in days.
     An unknown (NULL) underage flag excludes the player."""
     tenure = calendar_day_diff("created_date", as_of_literal(as_of))
-    return (staged.where(~F.col("is_email_invalid") & (F.col("is_underage") == F.lit(False)))
+    member = in_dimension({c: F.col(c) for c in ("is_email_invalid", "is_underage")})
+    return (staged.where(member)
             .select(*[tenure.alias(c) if c == "tenure_days" else F.col(c)
                       for c in DIMENSION_COLUMNS]))
 

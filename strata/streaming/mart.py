@@ -1,50 +1,184 @@
 """The city mart kept current while raw deliveries stream in.
 
-The stream folds each micro-batch into a keyed state holding every player's
-newest delivery (so a later delivery moves a player between groups or out of
-the dimension), then republishes the mart from that state. Mart, dimension
-and staging are the batch plans applied to the state.
+Each delivery is typed and staged on its own (staging is a per-row
+projection once the newest row is known), giving its ordering fields and its
+mart contribution: whether it would be in the dimension, its city, currency
+code, verified flag and tenure. A stateful operator keyed by player
+(``applyInPandasWithState``) keeps in Spark's state store the newest delivery
+seen for the player - ordered by ``_loaded_at``, then ``_file_name``, then the
+remaining columns with NULL lowest, exactly as the batch deduplication orders
+them - and emits a delta only when the newest delivery changes: minus the old
+contribution, plus the new one. ``foreachBatch`` adds the deltas of the
+micro-batch to the mart's per-group sums and publishes them as the version of
+that micro-batch, computed from the previous version, so a replayed
+micro-batch (the state store restores the state it started from) rewrites
+the same version. A micro-batch costs work in proportion to its own rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from strata.functions import as_of_literal, calendar_day_diff
 from strata.plans import players
-from strata.sources.layers import publish_version, read_current
-from strata.streaming.state import LatestByKey, version_name
+from strata.sources.layers import list_versions, publish_version, read_current
+
+KEY = "id"
+# Order of a player's deliveries: load time, file name, then every other column.
+ORDER = players.NEWEST_FIRST + [c for c in players.RAW_COLUMNS
+                                if c not in (KEY, *players.NEWEST_FIRST)]
+CONTRIBUTION = ["in_dimension", "city_group", "currency_code", "verified_player", "tenure_days"]
+
+DELTA_SCHEMA = T.StructType([
+    T.StructField("city", T.StringType()), T.StructField("currency_code", T.IntegerType()),
+    T.StructField("players", T.LongType()), T.StructField("verified_players", T.LongType()),
+    T.StructField("tenure_sum", T.LongType()), T.StructField("tenure_count", T.LongType())])
+
+SUMS_SCHEMA = ("city string, currency_code int, players bigint, verified_players bigint, "
+               "tenure_sum bigint, tenure_count bigint")
+
+
+def contributions(deliveries: DataFrame, as_of) -> DataFrame:
+    """Per delivery: key, ordering fields and what it adds to the mart if it is
+    its player's newest delivery."""
+    typed = players.build_bronze(deliveries.select(*players.RAW_COLUMNS))
+    staging = players.staging_expressions(as_of)
+    return typed.select(
+        F.col(KEY), *[F.col(c) for c in ORDER],
+        players.in_dimension(staging).alias("in_dimension"), F.col("city").alias("city_group"),
+        staging["currency_code"].alias("currency_code"),
+        F.coalesce(F.col("verified"), F.lit(False)).alias("verified_player"),
+        calendar_day_diff("created_date", as_of_literal(as_of)).alias("tenure_days"))
+
+
+def _rank(values) -> tuple:
+    """Sort key of one delivery: NULL below any value, field by field."""
+    return tuple((not _missing(v), v if not _missing(v) else 0) for v in values)
+
+
+def _missing(v) -> bool:
+    """NULL as pandas spells it: None, NaN or NaT (which is also a datetime)."""
+    if v is None or v is pd.NaT:
+        return True
+    return not isinstance(v, (str, bytes, dt.date)) and bool(pd.isna(v))
+
+
+def _plain(v):
+    if _missing(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v.item() if hasattr(v, "item") else v
+
+
+# Integer fields that pandas turns into floats when a chunk holds NULLs.
+INTEGER_FIELDS = {"currency_code", "tenure_days"}
+
+
+def _newest_in_chunk(pdf: pd.DataFrame) -> tuple:
+    """The greatest delivery of a chunk: a vectorised sort, NULL first, last row."""
+    ordered = pdf.sort_values(ORDER, na_position="first", kind="mergesort")
+    row = ordered[ORDER + CONTRIBUTION].iloc[-1]
+    return tuple(_as_int(_plain(v)) if name in INTEGER_FIELDS else _plain(v)
+                 for name, v in zip(ORDER + CONTRIBUTION, row))
+
+
+def _as_int(v):
+    return None if v is None else int(v)
+
+
+def _contribution(row: tuple, sign: int) -> tuple:
+    in_dim, city, code, verified, tenure = row[len(ORDER):]
+    return (city, code, sign, sign if verified else 0,
+            sign * tenure if tenure is not None else 0, sign if tenure is not None else 0)
+
+
+def newest_delivery_deltas(key, chunks, state):
+    """State: the player's newest delivery (ordering fields and contribution).
+    Emits the mart delta when a newer delivery arrives."""
+    old = tuple(state.get) if state.exists else None
+    best = old
+    for pdf in chunks:
+        if len(pdf):
+            candidate = _newest_in_chunk(pdf)
+            if best is None or _rank(candidate[:len(ORDER)]) > _rank(best[:len(ORDER)]):
+                best = candidate
+    if best is None or best == old:
+        return
+    state.update(best)
+    deltas = []
+    if old is not None and old[len(ORDER)]:
+        deltas.append(_contribution(old, -1))
+    if best[len(ORDER)]:
+        deltas.append(_contribution(best, 1))
+    if deltas:
+        yield pd.DataFrame(deltas, columns=[f.name for f in DELTA_SCHEMA.fields])
+
+
+def state_schema(contrib: DataFrame) -> T.StructType:
+    return T.StructType([contrib.schema[c] for c in ORDER + CONTRIBUTION])
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's Python code to the workers inside each task, so the
+    stateful function runs where the package is not installed."""
+    cloudpickle.register_pickle_by_value(sys.modules["strata"])
 
 
-def latest_state(spark: SparkSession, table: str) -> LatestByKey:
-    return LatestByKey(spark, table, ["id"], players.NEWEST_FIRST)
+def mart_deltas(deliveries: DataFrame, as_of) -> DataFrame:
+    ship_code_with_tasks()
+    contrib = contributions(deliveries, as_of)
+    return contrib.groupBy(KEY).applyInPandasWithState(
+        newest_delivery_deltas, DELTA_SCHEMA, state_schema(contrib), "append",
+        GroupStateTimeout.NoTimeout)
 
 
-def mart_from_latest(latest: DataFrame, as_of) -> DataFrame:
-    staged = players.stage_latest(latest, as_of)
-    return players.city_mart(players.player_dimension(staged, as_of))
+def _sums_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    earlier = [v for v in list_versions(spark, table) if v < f"v-{batch_id:012d}"]
+    if not earlier:
+        return spark.createDataFrame([], SUMS_SCHEMA)
+    return spark.read.parquet(f"{table}/{earlier[-1]}")
 
 
-def mart_batch_writer(spark: SparkSession, state_table: str, mart_table: str, as_of):
-    state = latest_state(spark, state_table)
+def mart_batch_writer(spark: SparkSession, sums_table: str):
+    """``foreachBatch``: add a micro-batch's deltas to the per-group sums."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = players.build_bronze(batch.select(*players.RAW_COLUMNS))
-        latest = state.fold(typed, batch_id)
-        publish_version(mart_from_latest(latest, as_of), mart_table, version_name(batch_id))
+    def write_batch(deltas: DataFrame, batch_id: int) -> None:
+        previous = _sums_before(spark, sums_table, batch_id)
+        sums = (previous.unionByName(deltas).groupBy("city", "currency_code")
+                .agg(*[F.sum(c).cast("bigint").alias(c) for c in
+                       ("players", "verified_players", "tenure_sum", "tenure_count")])
+                .where(F.col("players") != 0))
+        publish_version(sums, sums_table, f"{batch_id:012d}")
 
     return write_batch
 
 
-def start_mart_stream(spark: SparkSession, deliveries: DataFrame, state_table: str,
-                      mart_table: str, checkpoint: str, as_of, batch_fn=None,
+def start_mart_stream(spark: SparkSession, deliveries: DataFrame, sums_table: str,
+                      checkpoint: str, as_of, batch_fn=None,
                       available_now: bool = True) -> StreamingQuery:
-    fn = batch_fn or mart_batch_writer(spark, state_table, mart_table, as_of)
-    writer = deliveries.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    fn = batch_fn or mart_batch_writer(spark, sums_table)
+    writer = (mart_deltas(deliveries, as_of).writeStream.outputMode("append")
+              .foreachBatch(fn).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def current_mart(spark: SparkSession, mart_table: str) -> DataFrame | None:
-    return read_current(spark, mart_table)
+def current_mart(spark: SparkSession, sums_table: str) -> DataFrame | None:
+    """The mart from the current per-group sums."""
+    sums = read_current(spark, sums_table)
+    if sums is None:
+        return None
+    avg = F.when(F.col("tenure_count") > 0, F.col("tenure_sum") / F.col("tenure_count"))
+    return sums.select("city", "currency_code", "players", "verified_players",
+                       avg.cast("double").alias("avg_tenure_days"))

@@ -14,21 +14,23 @@ RAW_SCHEMA = (", ".join(f"{c} string" for c in players.LANDING_COLUMNS)
               + ", _file_name string, _loaded_at timestamp_ntz")
 
 
-def delivery(pid, day, alias, city="Lima", verified="true", file="f"):
+def delivery(pid, day, alias, city="Lima", verified="true", file="f",
+             created="2026-01-01 00:00:00"):
     # made-up deliveries for the test
     values = {c: None for c in players.LANDING_COLUMNS}
     values.update(db="db1", id=pid, alias=alias, regulatory_status="ABIERTO", city=city,
-                  birth_date="1990-01-01", created_date="2026-01-01 00:00:00",
+                  birth_date="1990-01-01", created_date=created,
                   email=f"{alias}@x.com", national_id="1", currency="PEN", verified=verified)
     return tuple(values[c] for c in players.LANDING_COLUMNS) + (file, dt.datetime(2026, 1, day))
 
 
 BATCHES = [
-    [delivery("1", 2, "a"), delivery("2", 2, "b"), delivery(None, 2, "n1")],
+    [delivery("1", 2, "a"), delivery("2", 2, "b"), delivery(None, 2, "n1"),
+     delivery("5", 2, "e", created="bad")],
     [delivery("1", 5, "a2", city="Cusco"), delivery("3", 3, "c"), delivery("0", 4, "s1"),
      delivery("0", 4, "s2", file="g")],
     [delivery("2", 1, "late"), delivery("1", 5, "a3", file="e"), delivery(None, 6, "n2"),
-     delivery("4", 6, "d", verified="0")],
+     delivery("4", 6, "d", verified="0"), delivery("5", 7, "e2", city="Cusco", created="bad")],
 ]
 
 
@@ -81,19 +83,19 @@ def test_stream_upsert_equals_batch_upsert(spark, tmp_path):
     expected = upsert_newest(base, typed, ["player_id"], players.NEWEST_FIRST, mark)
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(expected), key=str)
     assert {r.player_id: r.alias for r in got.where(F.col("player_id").isNotNull()).collect()} \
-        == {"1": "a2", "2": "b", "3": "c", "0": "s2", "4": "d"}
+        == {"1": "a2", "2": "b", "3": "c", "0": "s2", "4": "d", "5": "e2"}
     assert sorted(r.alias for r in got.where(F.col("player_id").isNull()).collect()) == [
         "n2", "old-null"]
 
 
 def test_stream_mart_equals_batch_mart(spark, tmp_path):
     stream = land(spark, str(tmp_path / "in"))
-    state, table, ckpt = (str(tmp_path / n) for n in ("latest", "mart", "ckpt"))
+    table, ckpt = str(tmp_path / "sums"), str(tmp_path / "ckpt")
     as_of = "2027-01-01 00:00:00"
 
     def start(crash):
-        fn = mart.mart_batch_writer(spark, state, table, as_of)
-        return mart.start_mart_stream(spark, stream, state, table, ckpt, as_of,
+        fn = mart.mart_batch_writer(spark, table)
+        return mart.start_mart_stream(spark, stream, table, ckpt, as_of,
                                       batch_fn=FailAfter(fn, 1) if crash else fn)
 
     run_twice(start)
@@ -101,4 +103,4 @@ def test_stream_mart_equals_batch_mart(spark, tmp_path):
     expected = players.city_mart(players.player_dimension(staged, as_of))
     got = mart.current_mart(spark, table)
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(expected), key=str)
-    assert {(r.city, r.players) for r in got.collect()} == {("Lima", 5), ("Cusco", 1)}
+    assert {(r.city, r.players) for r in got.collect()} == {("Lima", 5), ("Cusco", 2)}
