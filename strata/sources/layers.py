@@ -2,20 +2,19 @@
 
 A layer table lives at ``<base>/<env>_<layer>/<name>``. Plain Parquet has no
 transactions, so a table that must be replaced atomically is a folder of
-immutable versions plus a small pointer file naming the current one: a run
-writes a new version and then swaps the pointer (a rename on the shared file
-system), so a failed run leaves the previous version readable and a reader
-never sees a half-written table.
+immutable versions whose names sort in the order they were written; the
+current version is the last one whose write committed (Spark writes the
+``_SUCCESS`` marker last). A failed run leaves the previous version current,
+a reader never sees a half-written table, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
-
 # The four layers of each environment.
 LAYERS = ("raw", "bronze", "silver", "gold")
 
@@ -61,9 +60,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the current version of a versioned table, or None if it has none."""
-    name = _read_text(spark, f"{table}/{POINTER}")
-    return None if not name else f"{table}/{name}"
+    """Path of the current (newest committed) version, or None if there is none."""
+    versions = list_versions(spark, table)
+    return f"{table}/{versions[-1]}" if versions else None
 
 
 def list_versions(spark: SparkSession, table: str) -> list[str]:
@@ -109,25 +108,20 @@ def read_lines(spark: SparkSession, path: str) -> list[str]:
 
 
 def publish_version(df: DataFrame, table: str, version: str | None = None,
-                    before_swap=None) -> str:
-    """Write ``df`` as a new version of ``table`` and make it current.
-
-    ``version`` names the version folder; passing the same name again (a
-    replayed micro-batch) overwrites that version deterministically."""
-    spark = df.sparkSession
-    name = f"v-{version or uuid.uuid4().hex}"
+                    after_write=None) -> str:
+    """Write ``df`` as a new version of ``table``; it becomes current once its
+    write commits.
+
+    ``version`` names the version (names must sort in write order within a
+    table); by default the write time in nanoseconds is used. Passing the same
+    name again (a replayed micro-batch or run) rewrites that version from the
+    same inputs. ``after_write`` is called with the version's path once the
+    data is written, for side files that describe the version."""
+    name = f"v-{version or f'{time.time_ns():020d}-{uuid.uuid4().hex[:8]}'}"
     path = f"{table}/{name}"
     df.write.mode("overwrite").parquet(path)
-    if before_swap is not None:
-        before_swap(path)
-    staging = f"{table}/.{POINTER}-{uuid.uuid4().hex}"
-    _write_text(spark, staging, name)
-    fs, src, jvm = _fs(spark, staging)
-    dst = jvm.org.apache.hadoop.fs.Path(f"{table}/{POINTER}")
-    if not fs.rename(src, dst):
-        fs.delete(dst, False)
-        if not fs.rename(src, dst):
-            raise OSError(f"could not publish {path}")
+    if after_write is not None:
+        after_write(path)
     return path
 
 
