@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.operators.dedup import latest_per_key
 from strata.operators.incremental import merge_upsert, rows_since
 from strata.plans import players
-from strata.sources.layers import exists
+from strata.sources.layers import exists, publish_version
 
 KEY = "player_id"
 # Partition column of the change log: one value per micro-batch.
@@ -69,6 +69,13 @@ def logged_changes(spark: SparkSession, log_table: str) -> DataFrame | None:
     return latest_per_key(log, [KEY], players.NEWEST_FIRST)
 
 
+def compact(spark: SparkSession, base: DataFrame, log_table: str, target_table: str) -> str:
+    """Write the merged target as a new version of ``target_table``; a stream
+    restarted with that version as its starting table (and a new change log)
+    no longer has to reduce the old log on every read."""
+    return publish_version(current_target(spark, base, log_table), target_table)
+
+
 def current_target(spark: SparkSession, base: DataFrame, log_table: str) -> DataFrame:
     """The upserted table now: the starting table with the logged changes merged in."""
     changes = logged_changes(spark, log_table)

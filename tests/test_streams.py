@@ -104,3 +104,15 @@ def test_stream_mart_equals_batch_mart(spark, tmp_path):
     got = mart.current_mart(spark, table)
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(expected), key=str)
     assert {(r.city, r.players) for r in got.collect()} == {("Lima", 5), ("Cusco", 2)}
+
+
+def test_compacted_target_equals_merged_read(spark, tmp_path):
+    base = players.to_state_rows(players.build_bronze(
+        spark.createDataFrame([delivery("2", 1, "old")], RAW_SCHEMA)))
+    log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
+    upsert.start_upsert_stream(spark, land(spark, str(tmp_path / "in")), log, ckpt,
+                               "2026-01-01 00:00:00").awaitTermination()
+    path = upsert.compact(spark, base, log, str(tmp_path / "target"))
+    compacted = spark.read.parquet(path)
+    assert sorted(spark_rows(compacted), key=str) == sorted(
+        spark_rows(upsert.current_target(spark, base, log)), key=str)
