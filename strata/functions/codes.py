@@ -21,12 +21,17 @@ CURRENCY_DEFAULT = 14
 GENDER_CODES = {"MALE": 1, "FEMALE": 2, "UNDEFINED": 3}
 GENDER_DEFAULT = 3
 
-# Regulatory status -> code, after the two ABIERTO rules that depend on the
-# verified flag (verified true 2, verified false 5); default 1.
-STATUS_CODES = {"SUSPENDIDO": 7, "BLOQUEADO": 4, "NO_ACTIVADO": 1, "CERRADO": 3}
-OPEN_STATUS = "ABIERTO"
-OPEN_VERIFIED_CODE = 2
-OPEN_UNVERIFIED_CODE = 5
+# Regulatory status rules, first match wins: (status, required verified flag
+# or None for any, code); default 1. ABIERTO with a NULL flag matches neither
+# of its rules and takes the default.
+STATUS_RULES = [
+    ("ABIERTO", True, 2),
+    ("ABIERTO", False, 5),
+    ("SUSPENDIDO", None, 7),
+    ("BLOQUEADO", None, 4),
+    ("NO_ACTIVADO", None, 1),
+    ("CERRADO", None, 3),
+]
 STATUS_DEFAULT = 1
 
 
@@ -57,11 +62,13 @@ def gender_code(c) -> Column:
 
 
 def status_code(status, verified) -> Column:
-    """First match wins; ``ABIERTO`` with a NULL verified flag falls through to
-    the default, not to the unverified code."""
+    """An ordered ``CASE`` over ``STATUS_RULES``; ``ABIERTO`` with a NULL
+    verified flag falls through to the default, not to the unverified code."""
     status, verified = _col(status), _col(verified)
-    expr = (F.when((status == OPEN_STATUS) & (verified == F.lit(True)), F.lit(OPEN_VERIFIED_CODE))
-            .when((status == OPEN_STATUS) & (verified == F.lit(False)), F.lit(OPEN_UNVERIFIED_CODE)))
-    for text, code in STATUS_CODES.items():
-        expr = expr.when(status == text, F.lit(code))
+    expr = None
+    for text, flag, code in STATUS_RULES:
+        cond = status == text
+        if flag is not None:
+            cond = cond & (verified == F.lit(flag))
+        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
     return expr.otherwise(F.lit(STATUS_DEFAULT)).cast("int")

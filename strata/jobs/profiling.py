@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import as_of_literal
-from strata.functions.codes import CURRENCY_CODES, GENDER_CODES, ID_TYPE_CODES, STATUS_CODES
-from strata.functions.codes import OPEN_STATUS
+from strata.functions.codes import CURRENCY_CODES, GENDER_CODES, ID_TYPE_CODES, STATUS_RULES
 from strata.jobs.common import RUN_TIME, bronze, player_layers, raw, staging
 from strata.jobs.layers import (BRONZE_SQL, DIMENSION_SQL, EXCEPTIONS_SQL, LATEST_BRONZE_SQL,
                                 STAGING_CTE)
@@ -34,7 +33,7 @@ RECOGNISED_CODES = {
     "national_id_type": list(ID_TYPE_CODES),
     "currency": list(CURRENCY_CODES),
     "gender": list(GENDER_CODES),
-    "regulatory_status": [OPEN_STATUS] + list(STATUS_CODES),
+    "regulatory_status": list(dict.fromkeys(status for status, _, _ in STATUS_RULES)),
 }
 
 

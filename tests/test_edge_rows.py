@@ -10,6 +10,7 @@ from strata.operators import checks, profile
 from strata.plans import players
 
 AS_OF = "2026-08-18 00:00:00"
+# made-up players for the test: every row starts from BASE, then overrides
 BASE = {"birth_date": "1990-05-01", "created_date": "2026-08-01 10:00:00", "email": "a@x.com",
         "national_id": "123", "regulatory_status": "ABIERTO", "verified": "true"}
 
