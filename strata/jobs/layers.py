@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.jobs.common import RUN_TIME, bronze, player_layers, raw, staging
 from strata.plans import players
 from strata.session import fresh_dir
-from strata.sources.layers import materialize_table
+from strata.sources.layers import materialize_table, materialize_view
 
 
 def build_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -17,9 +17,14 @@ def build_bronze(spark: SparkSession, root: str) -> DataFrame:
     return materialize_table(bronze(spark, root), f"{fresh_dir(spark, 'bronze')}/bronze_player_data")
 
 
+# Name of the staging view in the session.
+STAGING_VIEW = "stg_player_data"
+
+
 def stage_players(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
-    """The staging view: one row per player with codes and flags."""
-    return staging(spark, root, as_of)
+    """The staging view, published in the session for later jobs: one row per
+    player with codes and flags, evaluated on every read."""
+    return materialize_view(staging(spark, root, as_of), STAGING_VIEW)
 
 
 def build_player_dimension(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
