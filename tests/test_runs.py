@@ -11,6 +11,7 @@ from strata.jobs import incremental as incremental_jobs
 from strata.operators import scd2
 from strata.operators.dedup import latest_per_key
 from strata.operators.incremental import mark_value, upsert_newest
+from strata.plans import players
 from strata.sources import csv_format
 from strata.streaming import ingest
 
@@ -134,3 +135,11 @@ def test_csv_round_trip_preserves_text(spark, tmp_path):
     back = csv_format.read_csv(spark, str(tmp_path / "b"), df.columns)
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.collect()]
     assert back.where(F.col("c").isNull() & (F.col("b") == "")).count() == 1
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/player_data.parquet")
+    shuffled = raw.repartition(7).sortWithinPartitions(F.rand(seed=3))
+    first = players.stage_players(players.build_bronze(raw), "2027-01-01 00:00:00")
+    second = players.stage_players(players.build_bronze(shuffled), "2027-01-01 00:00:00")
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
