@@ -60,6 +60,22 @@ def top_redelivered_players(spark: SparkSession, root: str) -> DataFrame:
     return profile.top_keys(raw(spark, root), "id", TOP_KEYS, "deliveries")
 
 
+def daily_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar day of load: deliveries, distinct players delivered, and
+    players delivered for the first time that day (NULL ids excluded from the
+    player counts). A stalled feed shows as a gap, a reload as deliveries
+    without new players."""
+    rows = raw(spark, root).withColumn("load_day", F.to_date("_loaded_at"))
+    first_day = (rows.where(F.col("id").isNotNull()).groupBy("id")
+                 .agg(F.min("load_day").alias("load_day"))
+                 .groupBy("load_day").agg(F.count(F.lit(1)).alias("new_players")))
+    per_day = rows.groupBy("load_day").agg(F.count(F.lit(1)).alias("deliveries"),
+                                           F.count_distinct("id").alias("players"))
+    return (per_day.join(first_day, "load_day", "left")
+            .select("load_day", "deliveries", "players",
+                    F.coalesce(F.col("new_players"), F.lit(0)).cast("bigint").alias("new_players")))
+
+
 def load_freshness(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """Whether the raw table received rows in the ten minutes before the run."""
     return profile.fresh_rows(raw(spark, root), "_loaded_at", as_of_literal(as_of),
@@ -212,6 +228,14 @@ def _unmapped_sql() -> str:
 
 UNMAPPED_CODE_VALUES_SQL = _unmapped_sql()
 
+DAILY_INTAKE_SQL = (
+    "WITH r AS (SELECT *, CAST(_loaded_at AS DATE) AS load_day FROM player_data), "
+    "f AS (SELECT load_day, count(*) AS new_players FROM (SELECT id, min(load_day) AS load_day "
+    "FROM r WHERE id IS NOT NULL GROUP BY id) GROUP BY load_day) "
+    "SELECT r.load_day, count(*)::BIGINT AS deliveries, count(DISTINCT r.id)::BIGINT AS players, "
+    "coalesce(any_value(f.new_players), 0)::BIGINT AS new_players "
+    "FROM r LEFT JOIN f USING (load_day) GROUP BY r.load_day")
+
 # Exact values the two sketches estimate (for tests with a tolerance).
 EXACT_DISTINCT_PLAYERS_PER_CITY_SQL = (
     "SELECT city, count(*)::BIGINT AS rows, count(DISTINCT id)::BIGINT AS distinct_players "

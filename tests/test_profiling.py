@@ -6,7 +6,7 @@ from strata.jobs import compliance, profiling
 from tests.compare import assert_same_rows
 
 EXACT = [(m, name) for m, names in [
-    (profiling, ["ids_under_several_dbs", "deliveries_per_player", "repeated_deliveries",
+    (profiling, ["daily_intake", "ids_under_several_dbs", "deliveries_per_player", "repeated_deliveries",
                  "top_redelivered_players", "load_freshness", "load_freshness_for_batch",
                  "batch_load_summary", "layer_reconciliation", "unmapped_code_values"]),
     (compliance, ["unclassified_players", "players_in_both_outputs", "calendar_vs_exact_age",
