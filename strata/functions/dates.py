@@ -29,6 +29,16 @@ def as_of_literal(as_of) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
+def wall_time_text(ts, fraction: str = "always") -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` without consulting
+    any time zone (``date_format`` would convert through the session zone and
+    shift wall times that fall in a daylight-saving gap). With
+    ``fraction="nonzero"`` a zero fraction is left out."""
+    text = _col(ts).cast("string")
+    whole = F.concat(text, F.lit(".000000")) if fraction == "always" else text
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(whole)
+
+
 def calendar_year_diff(start, end) -> Column:
     """Year boundaries crossed from ``start`` to ``end``; NULL if either is."""
     return (F.year(_col(end)) - F.year(_col(start))).cast("int")

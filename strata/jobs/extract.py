@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions import as_of_literal
 from strata.jobs.common import EMPTY_MARK, RUN_TIME, raw
 from strata.plans import players
 from strata.session import fresh_dir
@@ -75,7 +76,7 @@ def extract_since_bookmark(spark: SparkSession, root: str, run_time: str = RUN_T
     upper = F.lit(run_time).cast("timestamp_ntz")
     source = accounts(spark, root)
     rows = landing_rows(source.where(extract.scope_filter(COMPANY, CURRENCIES)
-                                     & (F.col("created_date") > F.lit(mark).cast("timestamp_ntz"))
+                                     & (F.col("created_date") > as_of_literal(mark))
                                      & (F.col("created_date") < upper)))
     landing = fresh_dir(spark, "landing")
     path, count = land_extract(spark, rows, landing, run_time)
@@ -94,7 +95,7 @@ def backfill_extract_windows(spark: SparkSession, root: str,
                                          & (F.col("created_date") >= start)
                                          & (F.col("created_date") < end))
     rows = landing_rows(source).withColumn(
-        "window_start", F.date_trunc("day", F.col("created_date")).cast("timestamp_ntz"))
+        "window_start", F.to_date("created_date").cast("timestamp_ntz"))
     run_times = rows.withColumn("run_time", F.col("window_start") + F.expr("INTERVAL 1 DAY"))
     extract.export_batches_by(run_times.drop("window_start"), fresh_dir(spark, "landing"),
                               "run_time")

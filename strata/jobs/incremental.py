@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions import as_of_literal
 from strata.jobs.common import EMPTY_MARK, bronze, raw
 from strata.jobs.layers import BRONZE_SQL, _tiebreak
 from strata.operators import incremental
@@ -85,7 +86,7 @@ def late_rows_missed_by_mark(spark: SparkSession, root: str) -> DataFrame:
                                     F.col("n")).otherwise(F.lit(0))).cast("bigint")
                        .alias("skipped_rows")))
     return per_player.where(
-        (F.col("newest_skipped_at") <= F.lit(mark).cast("timestamp_ntz"))
+        (F.col("newest_skipped_at") <= as_of_literal(mark))
         & (F.col("state_loaded_at").isNull()
            | (F.col("state_loaded_at") < F.col("newest_skipped_at"))))
 

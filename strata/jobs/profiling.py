@@ -26,7 +26,7 @@ DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10000
 # Export time encoded in a batch directory name.
 BATCH_TIME_PATTERN = r"dwh_player_(\d{8}_\d{6})"
-BATCH_TIME_FORMAT = "yyyyMMdd_HHmmss"
+BATCH_TIME_REWRITE = r"^(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2})$"
 
 # Delivered text the staging mappings recognise, per raw column.
 RECOGNISED_CODES = {
@@ -96,10 +96,6 @@ def load_freshness_for_batch(spark: SparkSession, root: str) -> DataFrame:
                  F.max("_loaded_at").alias("last_loaded_at")))
 
 
-def _micros(c: F.Column) -> F.Column:
-    return F.unix_micros(c.cast("timestamp"))
-
-
 def batch_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: rows, players, loads, first and last load, and the lag in
     whole hours from the export time in its directory name to the first load."""
@@ -109,9 +105,12 @@ def batch_load_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("_loaded_at").alias("loads"),
         F.min("_loaded_at").alias("first_loaded_at"),
         F.max("_loaded_at").alias("last_loaded_at"))
-    exported = F.try_to_timestamp(F.regexp_extract("_file_name", BATCH_TIME_PATTERN, 1),
-                                  F.lit(BATCH_TIME_FORMAT)).cast("timestamp_ntz")
-    lag = F.floor((_micros(F.col("first_loaded_at")) - _micros(exported)) / F.lit(3_600_000_000))
+    # The export time as wall time, read without any time zone.
+    stamp = F.regexp_extract("_file_name", BATCH_TIME_PATTERN, 1)
+    exported = F.regexp_replace(stamp, BATCH_TIME_REWRITE, "$1-$2-$3 $4:$5:$6").try_cast(
+        "timestamp_ntz")
+    lag = F.floor(F.timestamp_diff("MICROSECOND", exported, F.col("first_loaded_at"))
+                  / F.lit(3_600_000_000))
     return summary.withColumn("lag_hours", lag.cast("bigint"))
 
 
