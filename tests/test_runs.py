@@ -143,3 +143,20 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf001):
     first = players.stage_players(players.build_bronze(raw), "2027-01-01 00:00:00")
     second = players.stage_players(players.build_bronze(shuffled), "2027-01-01 00:00:00")
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_wall_time_text_ignores_the_session_zone(spark):
+    import hashlib
+    # 02:14 on 2026-03-08 does not exist in New York; the wall time must survive
+    df = spark.createDataFrame([("0", dt.datetime(2026, 3, 8, 2, 14, 18, 785826)),
+                                ("1", dt.datetime(2026, 3, 8, 2, 0))], "k string, t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.orderBy("k").select(scd2.version_id("k", "t")).collect()]
+        landed = [r.t for r in csv_format.as_text(df.orderBy("k")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [hashlib.md5(b"0|2026-03-08 02:14:18.785826").hexdigest(),
+                   hashlib.md5(b"1|2026-03-08 02:00:00.000000").hexdigest()]
+    assert landed == ["2026-03-08 02:14:18.785826", "2026-03-08 02:00:00"]
