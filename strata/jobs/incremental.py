@@ -50,8 +50,9 @@ def upserted_players(state: DataFrame, typed: DataFrame) -> DataFrame:
 
 def upsert_incremental_players(spark: SparkSession, root: str) -> DataFrame:
     """Merge newly loaded deliveries into the upserted player table and publish
-    the result as a new version (the previous one stays readable until the
-    pointer is swapped); returns the published table."""
+    the result as a new version (the previous one stays current until the new
+    one commits, so a failed run leaves it readable); returns the published
+    table."""
     merged = upserted_players(player_state(spark, root), bronze(spark, root))
     table = f"{fresh_dir(spark, 'silver')}/player_data_incremental"
     return spark.read.parquet(publish_version(merged, table))

@@ -146,7 +146,7 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, base: str, env: str, layer: str, name: str) -> DataFrame:
-    """Scan a layer table, following the pointer when it is versioned."""
+    """Scan a layer table; for a versioned table, its current version."""
     path = layer_path(base, env, layer, name)
     current = current_version(spark, path)
     return spark.read.parquet(current or path)
