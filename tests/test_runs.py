@@ -100,7 +100,7 @@ def test_ingest_loads_each_file_once_and_sets_aside_bad_records(spark, tmp_path)
                    ("7", "x\ny", " z ", names[1])]
     assert len({(r._file_name, r._loaded_at) for r in rows}) == 2
     bad = spark.read.parquet(rejects).collect()
-    assert [(r._file_name, r.record) for r in bad] == [(names[0], "5,6")]
+    assert [(r._file_name, r.line, r.record) for r in bad] == [(names[0], 5, "5,6")]
 
 
 def plan_text(df) -> str:
