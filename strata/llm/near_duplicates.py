@@ -47,6 +47,10 @@ LIKELY_ESTIMATE = 0.82
 # 8 pairs and 1 triple on average.
 BAND_GROUPS = ((0,), (0, 1), (0, 2), (0, 3), (0, 1, 2))
 
+# The hub of a bucket comes first in one of so many orders of all documents. Few
+# orders let the buckets of one group of near copies agree on their hubs.
+HUB_ORDERS = 4
+
 _numbers = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_numbers[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (_numbers[1::2] >> np.uint64(32)).astype(np.uint32)
@@ -140,7 +144,8 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     meeting = stored(signed.join(meeting, "doc_id", "left_semi"), "meeting")
 
     buckets = meeting.select("doc_id", F.explode(_bucket_keys()).alias("key"))
-    hubs = stored(buckets.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("hub"),
+    rank = F.xxhash64("doc_id", F.pmod("key", F.lit(HUB_ORDERS)))
+    hubs = stored(buckets.groupBy("key").agg(F.min_by("doc_id", rank).alias("hub"),
                                              F.count("*").alias("n")).where("n > 1").select("key", "hub"), "hubs")
     pairs = stored(buckets.join(hubs, "key").where("doc_id <> hub")
                    .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(),
