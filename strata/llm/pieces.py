@@ -28,7 +28,7 @@ from strata.llm.wordhash import TextBlock, mix, text_blocks
 MARKER = "▁"
 SPACE = 0x20
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_UNITS = 1_000_000
+REMEMBERED_UNITS = 500_000
 
 
 class DoubleArrayTrie:

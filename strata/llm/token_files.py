@@ -26,7 +26,7 @@ from strata.llm.wordhash import TextBlock, text_blocks
 from strata.session import fresh_dir
 
 BLOCK_IDS = 1 << 16
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
