@@ -102,6 +102,24 @@ def check_gold_keys_in_staging(spark: SparkSession, root: str, as_of: str = RUN_
     return checks.missing_keys(gold, layers.staging, "player_id").select("relation", "player_id")
 
 
+def run_handwritten_checks(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
+    """Checks written as queries whose rows are violations, reported like the declared ones."""
+    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
+    dimension, history = materialize(layers.dimension), read_table(spark, root, "status_history")
+    mart_players = players.city_mart(dimension).agg(F.coalesce(F.sum("players"), F.lit(0)).alias("in_mart"))
+    uncovered = mart_players.where(F.col("in_mart") != dimension.count())
+    several_open = (history.where("valid_to IS NULL").groupBy("player_id").count().where("count > 1"))
+    without_history = (layers.staging.where("player_id IS NOT NULL")
+                       .join(history.select("player_id"), "player_id", "left_anti"))
+    underage = checks.check_no_leak(dimension, layers.staging, "player_id", F.col("is_underage") == F.lit(True))
+    return checks.run_violation_checks({
+        "no_underage_in_dimension": ("error", underage),
+        "mart_covers_dimension": ("error", uncovered),
+        "one_open_version": ("error", several_open),
+        "player_has_history": ("warn", without_history),
+    })
+
+
 def unreadable_values(raw_df: DataFrame) -> DataFrame:
     """One row per raw row and typed column whose text is present but could not
     be read; each column's typed value is computed on the same scan."""

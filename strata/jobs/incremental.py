@@ -101,7 +101,8 @@ def upsert_change_report(spark: SparkSession, root: str) -> DataFrame:
     delivered = players.to_state_rows(bronze(spark, root))
     changes = latest_per_key(incremental.rows_since(delivered, "_loaded_at", mark),
                              ["player_id"], players.NEWEST_FIRST)
-    return incremental.change_report(state, changes, "player_id", COMPARED_COLUMNS)
+    stored = latest_per_key(state, ["player_id"], players.NEWEST_FIRST)
+    return incremental.change_report(stored, changes, "player_id", COMPARED_COLUMNS)
 
 
 # --- DuckDB statements of the same results --------------------------------

@@ -45,12 +45,15 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, a test) a fresh folder is
-    made under the local temporary directory and registered as the session's
-    checkpoint folder, so that later calls agree.
+    When the setting is absent in a local session, a fresh folder is made under
+    the local temporary directory and registered as the session's checkpoint
+    folder, so that later calls agree. On a cluster the setting is required:
+    executors don't share a temporary directory.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
         root = sc.getCheckpointDir()
