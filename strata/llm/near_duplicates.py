@@ -7,8 +7,9 @@ similarity of 0.75 or more; a component is everything reachable over links.
    four values, an odd sketch and a key of its whole set. Documents with equal
    sets are copies; only the smallest id of each set goes on.
 2. Documents that share a band meet in a bucket. A bucket links each member to
-   one hub, so its pairs grow with its members, not with their square. Hubs
-   differ from bucket to bucket, and buckets of two and three bands together
+   two hubs, so its pairs grow with its members, not with their square. One hub
+   is the member that meets most others over all bands, the centre of a group of
+   copies; the other differs from bucket to bucket. Buckets of two and three bands together
    split the crowded ones, so that two similar documents meet without their
    crowd (see ``BAND_GROUPS``).
 3. The odd sketches estimate the similarity of a pair: a sketch is a bitmap in
@@ -47,8 +48,8 @@ LIKELY_ESTIMATE = 0.82
 # 8 pairs and 1 triple on average.
 BAND_GROUPS = ((0,), (0, 1), (0, 2), (0, 3), (0, 1, 2))
 
-# The hub of a bucket comes first in one of so many orders of all documents. Few
-# orders let the buckets of one group of near copies agree on their hubs.
+# The second hub of a bucket comes first in one of so many orders of all documents.
+# Few orders let the buckets of one group of near copies agree on their hubs.
 HUB_ORDERS = 4
 
 _numbers = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
@@ -139,14 +140,17 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     hub, with the similarity ``estimate`` of their odd sketches."""
     members = signed.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
         "doc_id", F.xxhash64("band", "value").alias("key"))
-    shared = stored(members.groupBy("key").count().where("count > 1").select("key"), "shared-bands")
-    meeting = members.join(shared, "key").select("doc_id").distinct()
-    meeting = stored(signed.join(meeting, "doc_id", "left_semi"), "meeting")
+    shared = stored(members.groupBy("key").count().where("count > 1"), "shared-bands")
+    met = members.join(shared, "key").groupBy("doc_id").agg(F.sum("count").alias("met"))
+    meeting = stored(signed.join(met, "doc_id"), "meeting")
 
-    buckets = meeting.select("doc_id", F.explode(_bucket_keys()).alias("key"))
+    buckets = meeting.select("doc_id", "met", F.explode(_bucket_keys()).alias("key"))
     rank = F.xxhash64("doc_id", F.pmod("key", F.lit(HUB_ORDERS)))
-    hubs = stored(buckets.groupBy("key").agg(F.min_by("doc_id", rank).alias("hub"),
-                                             F.count("*").alias("n")).where("n > 1").select("key", "hub"), "hubs")
+    central = F.col("met") + F.pmod(F.xxhash64("doc_id"), F.lit(1000)) / 1000
+    hubs = (buckets.groupBy("key").agg(F.max_by("doc_id", central).alias("centre"),
+                                       F.min_by("doc_id", rank).alias("other"), F.count("*").alias("n"))
+            .where("n > 1").select("key", F.explode(F.array_distinct(F.array("centre", "other"))).alias("hub")))
+    hubs = stored(hubs, "hubs")
     pairs = stored(buckets.join(hubs, "key").where("doc_id <> hub")
                    .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(),
                    "pairs")
