@@ -22,13 +22,15 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.llm.remembered import Remembered
 from strata.llm.rows import add_from_text
 from strata.llm.wordhash import TextBlock, mix, text_blocks
 
 MARKER = "▁"
 SPACE = 0x20
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_UNITS = 500_000
+REMEMBERED_UNITS = 1_000_000
+ENCODED_BYTES = 1 << 20
 
 
 class DoubleArrayTrie:
@@ -100,7 +102,7 @@ class Vocabulary:
         parts = [text.get(i, spelled.get(i, b"")) for i in range(len(pieces))]
         self.ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         self.letters = np.frombuffer(b"".join(parts), dtype=np.uint8)
-        self._forget()
+        self.memory = Remembered(REMEMBERED_UNITS)
 
     @classmethod
     def read(cls, model_file: str) -> Vocabulary:
@@ -113,7 +115,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The piece ids of every text; none for a NULL or empty one."""
-        found = [self._encode(block) for block in text_blocks(texts)]
+        found = [self._encode(block) for block in text_blocks(texts, ENCODED_BYTES)]
         ids = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int32)
         counts = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.int64)
         return _lists(pa.array(ids, pa.int32()), counts)
@@ -142,35 +144,15 @@ class Vocabulary:
         size = np.diff(np.append(start, len(data)))
         keys, first, unit = np.unique(_unit_keys(data, start, size), return_index=True, return_inverse=True)
 
-        self._learn(keys, data, start[first], size[first])
-        place = np.searchsorted(self._known, keys)[unit]
-        counts, unit = self._counts, place
-        pieces = self._ids[_ranges(self._begins[unit], counts[unit])]
+        def search(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = first[places]
+            return self._search(data[_ranges(start[at], size[at])], size[at])
+
+        pieces, counts = self.memory.encode(keys, unit, search)
         per_text = np.zeros(block.size, dtype=np.int64)
-        per_text[filled] = np.add.reduceat(counts[unit], np.searchsorted(start, begin))
+        per_text[filled] = np.add.reduceat(counts, np.searchsorted(start, begin))
         return pieces, per_text
 
-    def _forget(self) -> None:
-        """Empty the memory of encoded units: their sorted keys and where their pieces lie."""
-        self._known = np.zeros(0, dtype=np.uint64)
-        self._begins, self._counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        self._ids = np.zeros(0, dtype=np.int32)
-
-    def _learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        """Search the units that no earlier block held and remember their pieces."""
-        if len(self._known) > REMEMBERED_UNITS:
-            self._forget()
-        place = np.minimum(np.searchsorted(self._known, keys), max(len(self._known) - 1, 0))
-        new = self._known[place] != keys if len(self._known) else np.ones(len(keys), dtype=bool)
-        if new.any():
-            ids, counts = self._search(data[_ranges(start[new], size[new])], size[new])
-            known = np.concatenate([self._known, keys[new]])
-            order = np.argsort(known)
-            begins = np.concatenate([self._begins, len(self._ids) + np.cumsum(counts) - counts])
-            self._known, self._begins = known[order], begins[order]
-            self._counts = np.concatenate([self._counts, counts])[order]
-            self._ids = np.concatenate([self._ids, ids])
-
     def _search(self, data: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Best pieces of consecutive units of ``size`` bytes, and how many each unit has."""
         end = np.cumsum(size)

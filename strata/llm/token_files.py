@@ -20,13 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.remembered import Remembered
 from strata.llm.shards import new_file, open_file
 from strata.llm.storage import stored
 from strata.llm.wordhash import TextBlock, text_blocks
 from strata.session import fresh_dir
 
 BLOCK_IDS = 1 << 16
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 1_000_000
+ENCODED_BYTES = 1 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -102,25 +104,21 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.ids: dict[int, list[int]] = {}
+        self.memory = Remembered(REMEMBERED_WORDS)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and how many each text has."""
         words = block.words()
         keys, first, place = np.unique(words.hash, return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.ids) > REMEMBERED_WORDS:
-            self.ids.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.ids]
         data = block.data.tobytes()
-        texts = [data[words.start[first[k]]:words.end[first[k]]].decode() for k in new]
-        for k, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.ids[keys[k]] = found.ids
-        known = [self.ids[key] for key in keys]
-        size = np.fromiter(map(len, known), dtype=np.int64, count=len(known))
-        flat = np.fromiter((i for ids in known for i in ids), dtype=np.uint32, count=int(size.sum()))
-        start, counts = (np.cumsum(size) - size)[place], size[place]
-        ids = flat[np.repeat(start - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+
+        def search(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = first[places]
+            texts = [data[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found])
+
+        ids, counts = self.memory.encode(keys, place, search)
         total = np.concatenate([[0], np.cumsum(counts)])
         return ids, total[words.first[1:]] - total[words.first[:-1]]
 
@@ -143,7 +141,7 @@ def write_token_files(docs: DataFrame, model: str, end_id: int, folder: str) ->
         with new_file(folder, name) as file:
             writer = PackedWriter(file, bits)
             for batch in batches:
-                for block in text_blocks(batch.column("text")):
+                for block in text_blocks(batch.column("text"), ENCODED_BYTES):
                     ids, counts = encoder.encode(block)
                     writer.write(np.insert(ids, np.cumsum(counts), end_id))
                     counts = counts + 1
