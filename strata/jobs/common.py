@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import players
+from strata.session import checkpoint_root
+from strata.sources.layers import layer_path
 from strata.sources.tables import read_table
 
 # Run time used by the jobs over the shipped tables unless another is given:
@@ -17,6 +19,15 @@ RUN_TIME = "2027-01-01 00:00:00"
 EMPTY_MARK = "1900-01-01 00:00:00"
 
 
+# Environment whose tables the jobs replace.
+ENVIRONMENT = "dev"
+
+
+def target(spark: SparkSession, layer: str, name: str) -> str:
+    """Where a job keeps its table: the same place on every run."""
+    return layer_path(checkpoint_root(spark), ENVIRONMENT, layer, name)
+
+
 def raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "player_data")
 

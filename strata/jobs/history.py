@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.common import RUN_TIME, bronze, staging
+from strata.jobs.common import RUN_TIME, bronze, player_layers, staging, target
 from strata.jobs.layers import BRONZE_SQL, STAGING_CTE
 from strata.operators import scd2
 from strata.plans import players
-from strata.session import fresh_dir
-from strata.sources.layers import publish_version
+from strata.plans.player_checks import load_rules, run_player_checks
+from strata.session import materialize
+from strata.sources.layers import materialize_table
 from strata.sources.tables import read_table
 
 KEY = "player_id"
@@ -32,10 +33,15 @@ def snapshot(history: DataFrame, staged: DataFrame) -> DataFrame:
 
 def snapshot_player_status(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """Close each player's open version when its staged delivery is newer, open
-    a new one, and publish the whole new history as a new version."""
-    new_history = snapshot(status_history(spark, root), staging(spark, root, as_of))
-    table = f"{fresh_dir(spark, 'silver')}/player_status_snapshot"
-    return spark.read.parquet(publish_version(new_history, table))
+    a new one. The whole new history is returned; it replaces the stored one only
+    when no error-level check of ``check_rules`` fails."""
+    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
+    new_history = snapshot(status_history(spark, root), layers.staging)
+    report = run_player_checks(load_rules(read_table(spark, root, "check_rules")), layers.staging,
+                               layers.dimension, layers.exceptions, layers.mart)
+    if report.where("status = 'fail'").isEmpty():
+        return materialize_table(new_history, target(spark, "silver", "player_status_snapshot"))
+    return new_history
 
 
 def _loads(spark: SparkSession, root: str) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import as_of_literal
-from strata.jobs.common import EMPTY_MARK, bronze, raw
-from strata.jobs.layers import BRONZE_SQL, _tiebreak
+from strata.jobs.common import EMPTY_MARK, bronze, raw, target
+from strata.jobs.layers import BRONZE_SQL, NEWEST_FIRST_SQL
 from strata.operators import incremental
 from strata.operators.dedup import latest_per_key
 from strata.plans import players
-from strata.session import fresh_dir
-from strata.sources.layers import publish_version
+from strata.sources.layers import materialize_table
 from strata.sources.tables import read_table
 
 
@@ -54,16 +53,14 @@ def upsert_incremental_players(spark: SparkSession, root: str) -> DataFrame:
     one commits, so a failed run leaves it readable); returns the published
     table."""
     merged = upserted_players(player_state(spark, root), bronze(spark, root))
-    table = f"{fresh_dir(spark, 'silver')}/player_data_incremental"
-    return spark.read.parquet(publish_version(merged, table))
+    return materialize_table(merged, target(spark, "silver", "player_data_incremental"))
 
 
 def full_refresh_incremental_players(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the upserted table from the whole raw table (first run or forced
     refresh), overwriting the target."""
     rebuilt = players.to_state_rows(players.latest_deliveries(bronze(spark, root)))
-    table = f"{fresh_dir(spark, 'silver')}/player_data_incremental"
-    return spark.read.parquet(publish_version(rebuilt, table))
+    return materialize_table(rebuilt, target(spark, "silver", "player_data_incremental"))
 
 
 def late_rows_missed_by_mark(spark: SparkSession, root: str) -> DataFrame:
@@ -119,8 +116,7 @@ _STATE_COLS = ", ".join("id AS player_id" if c == "id" else c
                                                  if c not in ("db", "id")])
 _NEWEST = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
-    "_loaded_at DESC NULLS LAST, _file_name DESC NULLS LAST, "
-    f"{_tiebreak(players.RAW_COLUMNS, ('id', '_loaded_at', '_file_name'))}) AS rn FROM bronze "
+    f"{NEWEST_FIRST_SQL}) AS rn FROM bronze "
     "{where}) WHERE rn = 1")
 
 FULL_REFRESH_INCREMENTAL_PLAYERS_SQL = (
@@ -151,7 +147,8 @@ _CHANGED = ", ".join(f"CASE WHEN c.{col} IS DISTINCT FROM s.{col} THEN '{col}' E
 UPSERT_CHANGE_REPORT_SQL = (
     f"WITH bronze AS ({BRONZE_SQL}), changes AS (SELECT {_STATE_COLS} FROM ("
     + _NEWEST.format(where=f"WHERE _loaded_at > {_MARK}") + ")), "
-    "st AS (SELECT * FROM player_state WHERE player_id IS NOT NULL) "
+    "st AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY "
+    f"{NEWEST_FIRST_SQL}) AS rn FROM player_state WHERE player_id IS NOT NULL) WHERE rn = 1) "
     "SELECT c.player_id, CASE WHEN s.player_id IS NULL THEN 'insert' ELSE 'update' END AS action, "
     f"CASE WHEN s.player_id IS NULL THEN []::VARCHAR[] ELSE list_filter([{_CHANGED}], lambda x: x IS NOT NULL) "
     "END AS changed_columns FROM changes c LEFT JOIN st s ON c.player_id = s.player_id")

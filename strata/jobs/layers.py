@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strata.jobs.common import RUN_TIME, bronze, player_layers, raw, staging
+from strata.jobs.common import RUN_TIME, bronze, player_layers, raw, staging, target
 from strata.plans import players
-from strata.session import fresh_dir
 from strata.sources.layers import materialize_table, materialize_view
 
 
 def build_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Bronze, replaced in full: raw deliveries with birth date, registration
     time and verified flag typed; unreadable text becomes NULL."""
-    return materialize_table(bronze(spark, root), f"{fresh_dir(spark, 'bronze')}/bronze_player_data")
+    return materialize_table(bronze(spark, root), target(spark, "bronze", "bronze_player_data"))
 
 
 # Name of the staging view in the session.
@@ -30,27 +28,25 @@ def stage_players(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> Data
 def build_player_dimension(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """The player dimension, replaced in full."""
     dim = player_layers(staging(spark, root, as_of), as_of).dimension
-    return materialize_table(dim, f"{fresh_dir(spark, 'gold')}/dim_players")
+    return materialize_table(dim, target(spark, "gold", "dim_players"))
 
 
 def build_compliance_exceptions(spark: SparkSession, root: str,
                                 as_of: str = RUN_TIME) -> DataFrame:
     """The compliance exceptions, replaced in full."""
     exc = player_layers(staging(spark, root, as_of), as_of).exceptions
-    return materialize_table(exc, f"{fresh_dir(spark, 'gold')}/player_compliance_exceptions")
+    return materialize_table(exc, target(spark, "gold", "player_compliance_exceptions"))
 
 
 def build_city_mart(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """The city mart, replaced in full; returned in mart order."""
-    mart = player_layers(staging(spark, root, as_of), as_of).mart
-    stored = materialize_table(mart, f"{fresh_dir(spark, 'gold')}/mart_players_por_ciudad")
-    return stored.orderBy(F.col("players").desc(), F.col("city").asc_nulls_first(),
-                          F.col("currency_code").asc())
+    mart = players.city_mart(players.mart_members(bronze(spark, root), as_of))
+    return players.in_mart_order(materialize_table(mart, target(spark, "gold", "mart_players_por_ciudad")))
 
 
 def city_mart(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """The city mart as a plan, without writing it."""
-    return player_layers(staging(spark, root, as_of), as_of).mart
+    return players.in_mart_order(players.city_mart(players.mart_members(bronze(spark, root), as_of)))
 
 
 def latest_row_per_player(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +68,10 @@ def _duck_ts(col: str) -> str:
             f"substr(regexp_extract({t}, '{_TS_RE}', 3), 1, 7) AS TIMESTAMP) END")
 
 
-def _tiebreak(columns: list[str], skip: tuple[str, ...]) -> str:
-    return ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in skip)
+# Order of a player's deliveries, newest first, over all columns.
+NEWEST_FIRST_SQL = ", ".join(
+    f"{c} DESC NULLS LAST" for c in players.NEWEST_FIRST
+    + [c for c in players.RAW_COLUMNS if c != "id" and c not in players.NEWEST_FIRST])
 
 
 # Bronze: the raw table with three columns typed.
@@ -92,8 +90,7 @@ BRONZE_SQL = (
 # Newest delivery per id, ties broken by the other columns (greatest wins).
 LATEST_BRONZE_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
-    f"_loaded_at DESC NULLS LAST, _file_name DESC NULLS LAST, "
-    f"{_tiebreak(players.RAW_COLUMNS, ('id', '_loaded_at', '_file_name'))}) AS rn "
+    f"{NEWEST_FIRST_SQL}) AS rn "
     "FROM bronze) WHERE rn = 1"
 )
 
@@ -153,7 +150,6 @@ BUILD_COMPLIANCE_EXCEPTIONS_SQL = STAGING_CTE + EXCEPTIONS_SQL
 BUILD_CITY_MART_SQL = (STAGING_CTE + f", dimension AS ({DIMENSION_SQL}) " + CITY_MART_SELECT_SQL)
 LATEST_ROW_PER_PLAYER_SQL = (
     "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
-    "_loaded_at DESC NULLS LAST, _file_name DESC NULLS LAST, "
-    f"{_tiebreak(players.RAW_COLUMNS, ('id', '_loaded_at', '_file_name'))}) AS rn "
+    f"{NEWEST_FIRST_SQL}) AS rn "
     "FROM player_data) WHERE rn = 1"
 )

@@ -34,8 +34,11 @@ TYPED_COLUMNS = {"birth_date": "date", "created_date": "timestamp_ntz", "verifie
 TYPE_PARSERS = {"birth_date": parse_date_text, "created_date": parse_timestamp_text,
                 "verified": parse_bool_text}
 
-# Order that picks a player's newest delivery.
-NEWEST_FIRST = ["_loaded_at", "_file_name"]
+# Order that picks a player's newest delivery. Deliveries of one file and load time tie on the
+# first two columns; the columns that the city mart needs decide next, so that the mart can leave
+# all others unread and still counts the same delivery as the dimension shows.
+NEWEST_FIRST = ["_loaded_at", "_file_name", "birth_date", "created_date", "email", "currency",
+                "verified", "city"]
 
 # The upserted player table: bronze with id renamed to player_id.
 STATE_COLUMNS = ["db", "player_id"] + [c for c in RAW_COLUMNS if c not in ("db", "id")]
@@ -73,7 +76,7 @@ def build_bronze(raw: DataFrame) -> DataFrame:
 
 def latest_deliveries(df: DataFrame, key: str = "id") -> DataFrame:
     """Each player's newest delivery: latest ``_loaded_at``, then greatest
-    ``_file_name``; all NULL ids form one group."""
+    ``_file_name``, then the other columns; all NULL ids form one group."""
     return latest_per_key(df, [key], NEWEST_FIRST)
 
 
@@ -138,12 +141,26 @@ def compliance_exceptions(staged: DataFrame) -> DataFrame:
     return staged.where(flagged).select(*EXCEPTION_COLUMNS)
 
 
+def mart_members(bronze: DataFrame, as_of) -> DataFrame:
+    """The dimension's rows with only the columns that the city mart groups and sums. Of each
+    delivery, only the key and the columns of ``NEWEST_FIRST`` are read and shuffled."""
+    latest = latest_deliveries(bronze.select("id", *NEWEST_FIRST))
+    columns = staging_expressions(as_of)
+    return latest.where(in_dimension(columns)).select(
+        "city", columns["currency_code"].alias("currency_code"), "verified",
+        calendar_day_diff("created_date", as_of_literal(as_of)).alias("tenure_days"))
+
+
 def city_mart(dimension: DataFrame) -> DataFrame:
     """Per (city, currency_code): players, verified players, mean tenure.
     NULL city is its own group; the verified count adds 0 for NULL."""
     return (dimension.groupBy("city", "currency_code")
             .agg(F.count(F.lit(1)).alias("players"),
                  F.count_if(F.coalesce(F.col("verified"), F.lit(False))).alias("verified_players"),
-                 F.avg("tenure_days").alias("avg_tenure_days"))
-            .orderBy(F.col("players").desc(), F.col("city").asc_nulls_first(),
-                     F.col("currency_code").asc()))
+                 F.avg("tenure_days").alias("avg_tenure_days")))
+
+
+def in_mart_order(mart: DataFrame) -> DataFrame:
+    """Largest groups first."""
+    return mart.orderBy(F.col("players").desc(), F.col("city").asc_nulls_first(),
+                        F.col("currency_code").asc())

@@ -121,9 +121,9 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | No
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a table in full and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace a table in full and return it as stored. The table stays readable
+    as it was until the new version is complete."""
+    return df.sparkSession.read.parquet(publish_version(df, path))
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
