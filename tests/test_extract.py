@@ -44,6 +44,15 @@ def test_batch_is_named_from_run_time_and_replaced_on_rerun(spark, tmp_path):
     assert [tuple(r) for r in back] == [tuple(r) for r in df.collect()]
 
 
+def test_changed_batch_replaces_the_landed_one(spark, tmp_path):
+    for n in (2, 3):
+        path = extract.export_csv_batch(spark.range(n), str(tmp_path), "2027-01-01 00:00:00")
+        landed = csv_format.csv_reader(spark, ["id"]).option("recursiveFileLookup", "true").csv(str(tmp_path))
+        assert landed.count() == n
+    assert os.listdir(tmp_path / "_unfinished") == [] and len(os.listdir(tmp_path / "_replaced")) == 1
+    assert path == f"{tmp_path}/dwh_player_20270101_000000"
+
+
 def test_backfill_lands_one_batch_per_nonempty_day(spark, sf001, tmp_path):
     rows = jobs.backfill_extract_windows(spark, sf001)
     days = {r[0] for r in rows.select("window_start").distinct().collect()}
