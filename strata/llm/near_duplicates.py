@@ -18,7 +18,11 @@ similarity of 0.75 or more; a component is everything reachable over links.
 4. The others are confirmed on the full shingle sets. First each document is
    compared with one of its likely partners; then all pairs are that those
    links have not joined already. A pair inside one component cannot change
-   the result, so every other pair is decided exactly.
+   the result, so every pair that met is decided exactly.
+
+Links are never invented, but one can be missed: two documents just above the
+threshold may share no band, or meet only in crowded buckets where neither is a
+hub. A document whose only links are such ones stays apart from its group.
 """
 
 from __future__ import annotations
