@@ -103,7 +103,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
         self.memory = Remembered(REMEMBERED_WORDS)
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:

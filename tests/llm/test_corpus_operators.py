@@ -2,6 +2,7 @@
 numbers and secrets are made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 from itertools import combinations
@@ -9,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from strata.llm import (decontamination, host_reputation, near_duplicates, page_text, personal_data,
                         quality_classifier, quality_rules, token_files, web_archive)
@@ -142,6 +144,16 @@ def test_packed_ids_round_trip(tmp_path, bits):
         assert (reader.read(start, n) == ids[start:start + n]).all()
 
 
+def test_special_tokens_in_texts_keep_their_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    texts = ["end <|endoftext|> next", "a<|startoftext|>b <|end", None]
+    ids, counts = token_files.WordEncoder(model).encode(next(token_files.text_blocks(pa.array(texts))))
+    whole = [Tokenizer.from_str(model).encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(whole, []) and counts.tolist() == [len(w) for w in whole]
+    assert whole[0] == [806, 49407, 1131]
+
+
 def test_archives_name_the_first_copy(spark, tmp_path):
     pages = [(3, "u", "same"), (1, "u\nv", "same"), (2, None, None), (4, "u", ""), (None, "u", "x"), (5, "u", "é\r\n\r\n")]
     folder = f"{tmp_path}/archives"
