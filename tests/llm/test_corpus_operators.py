@@ -174,3 +174,10 @@ def test_template_texts_are_left_out():
     assert texts[3] == "Title 3\nText 3 bold\na < b" or texts[3] == "Title 3\nText 3 bold"
     article = "<nav>x</nav><article><h1>A</h1>one<br>two<p>three</article><footer>f</footer>"
     assert page_text.main_texts([article, "", "<p", "<b>" * 3000]) == ["A\none two\nthree", "", "<p", ""]
+
+
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=no-sidebar", "div id='sidebar'", "form"])
+def test_layouts_around_an_article_keep_its_text(wrapper):
+    page = f"<{wrapper}><div class='wide menu'>m</div><article><p>one</p><div class=ad>buy</div></article></{wrapper.split()[0]}>"
+    assert page_text.main_texts([page]) == ["one"]
+    assert page_text.main_texts(["<div class='no-sidebar'><p>one</p></div><div class='sidebar left'>s</div>"]) == ["one"]
