@@ -181,3 +181,8 @@ def test_layouts_around_an_article_keep_its_text(wrapper):
     page = f"<{wrapper}><div class='wide menu'>m</div><article><p>one</p><div class=ad>buy</div></article></{wrapper.split()[0]}>"
     assert page_text.main_texts([page]) == ["one"]
     assert page_text.main_texts(["<div class='no-sidebar'><p>one</p></div><div class='sidebar left'>s</div>"]) == ["one"]
+
+
+def test_passages_that_articles_share_are_kept():
+    page = "<div><p>Read more</p></div><article><h1>Title {0}</h1><p>shared passage</p></article>"
+    assert page_text.main_texts([page.format(k) for k in range(10)]) == [f"Title {k}\nshared passage" for k in range(10)]
