@@ -19,15 +19,19 @@ similarity of 0.75 or more; a component is everything reachable over links.
    compared with one of its likely partners; then all pairs are that those
    links have not joined already. A pair inside one component cannot change
    the result, so every pair that met is decided exactly.
+5. Members of one bucket that are still in different components are compared by
+   their sketches inside the tasks, hub or not, and those that may be similar are
+   confirmed too. Crowded buckets are cut into blocks for this, and every two
+   blocks meet in some task.
 
 Links are never invented, but one can be missed: two documents just above the
-threshold may share no band, or meet only in crowded buckets where neither is a
-hub. A document whose only links are such ones stays apart from its group.
+threshold may share no band at all (a chance of 1 in 40,000 at the threshold).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from math import ceil, exp
 
 import numpy as np
@@ -56,6 +60,11 @@ BAND_GROUPS = ((0,), (0, 1), (0, 2), (0, 3), (0, 1, 2))
 # Few orders let the buckets of one group of near copies agree on their hubs.
 HUB_ORDERS = 4
 
+# Members of a bucket that are compared with each other in one piece of work.
+BLOCK_MEMBERS = 1000
+# Sketches of a pair that goes on to the exact test differ in so many bits at most.
+MOST_DIFFERENT = ceil(SKETCH_BITS / 2 * (1 - exp(-4 * BANDS * ROWS * (1 - MIN_ESTIMATE) / SKETCH_BITS)))
+
 _numbers = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_numbers[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (_numbers[1::2] >> np.uint64(32)).astype(np.uint32)
@@ -134,20 +143,32 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(collect, "doc_id long, shingles binary")
 
 
+def _sets_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return stored(_shingle_sets(texts.join(ends, "doc_id", "left_semi")), "shingle-sets")
+
+
 def _bucket_keys(bands: str = "bands") -> Column:
     return F.array(*(F.xxhash64(*(F.col(bands)[(i + d) % BANDS] for d in group), F.lit(i))
                      for group in BAND_GROUPS for i in range(BANDS)))
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents with different shingle sets that met a common
-    hub, with the similarity ``estimate`` of their odd sketches."""
-    members = signed.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-        "doc_id", F.xxhash64("band", "value").alias("key"))
+def _band_members(signed: DataFrame, *columns: str) -> DataFrame:
+    return signed.select("doc_id", *columns, F.posexplode("bands").alias("band", "value")).select(
+        "doc_id", *columns, F.xxhash64("band", "value").alias("key"))
+
+
+def meeting_documents(signed: DataFrame) -> DataFrame:
+    """The documents that share a band with another one; ``met`` counts the members of their buckets."""
+    members = _band_members(signed)
     shared = stored(members.groupBy("key").count().where("count > 1"), "shared-bands")
     met = members.join(shared, "key").groupBy("doc_id").agg(F.sum("count").alias("met"))
-    meeting = stored(signed.join(met, "doc_id"), "meeting")
+    return stored(signed.join(met, "doc_id"), "meeting")
+
 
+def candidate_pairs(meeting: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents with different shingle sets that met a common
+    hub, with the similarity ``estimate`` of their odd sketches."""
     buckets = meeting.select("doc_id", "met", F.explode(_bucket_keys()).alias("key"))
     rank = F.xxhash64("doc_id", F.pmod("key", F.lit(HUB_ORDERS)))
     central = F.col("met") + F.pmod(F.xxhash64("doc_id"), F.lit(1000)) / 1000
@@ -162,13 +183,61 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, bits: total + bits)
     apart = -SKETCH_BITS / 2 * F.log(F.greatest(1 - 2 * F.col("differ") / SKETCH_BITS, F.lit(1e-9)))
-    most = SKETCH_BITS / 2 * (1 - exp(-4 * BANDS * ROWS * (1 - MIN_ESTIMATE) / SKETCH_BITS))
     return (pairs.join(meeting.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
             .join(meeting.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-            .withColumn("differ", differ).where(F.col("differ") <= ceil(most))
+            .withColumn("differ", differ).where(F.col("differ") <= MOST_DIFFERENT)
             .select("a", "b", (1 - apart / (2 * BANDS * ROWS)).alias("estimate")))
 
 
+def _similar_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of neighbouring rows of one ``work`` in different components whose sketches are close."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            waiting += [batch] if batch.num_rows else []
+            if not waiting or waiting[0].column("work")[0] == waiting[-1].column("work")[-1]:
+                continue
+        elif not waiting:
+            return
+        rows = pa.Table.from_batches(waiting).combine_chunks()
+        work, doc, root, side = (rows[c].to_numpy() for c in ("work", "doc_id", "root", "side"))
+        # The last piece of work may go on in the next batch.
+        n = len(work) if batch is None else int(np.flatnonzero(work != work[-1])[-1]) + 1
+        sketch = np.frombuffer(rows["sketch"].combine_chunks().flatten().to_numpy(), np.uint64).reshape(len(work), -1)
+        waiting = rows.slice(n).to_batches()
+        at, distance = np.arange(n), 0
+        while len(at):
+            distance += 1
+            at = at[at + distance < n]
+            at = at[work[at] == work[at + distance]]
+            x = at[(root[at] != root[at + distance]) & ((side[at] < 0) | (side[at] != side[at + distance]))]
+            y = x + distance
+            close = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1) <= MOST_DIFFERENT
+            if close.any():
+                x, y = doc[x[close]], doc[y[close]]
+                yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+
+
+def pairs_across(meeting: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents that share a band, may be similar and are in different components.
+
+    A bucket of more than ``BLOCK_MEMBERS`` is cut into blocks. Each two blocks
+    are one piece of ``work``, and ``side`` tells them apart; within a single block it is -1.
+    """
+    placed = meeting.join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").withColumn(
+        "root", F.coalesce("root", "doc_id"))
+    divided = stored(_band_members(placed, "root").groupBy("key").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+        .where("n > 2 AND low <> high").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks")), "divided")
+    block = F.pmod(F.xxhash64("doc_id", "key"), F.col("blocks"))
+    members = (_band_members(placed, "root", "sketch").join(divided, "key").withColumn("block", block)
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+               .select("doc_id", "root", "sketch",
+                       F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("work"),
+                       F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side")))
+    return members.repartition("work").sortWithinPartitions("work").mapInArrow(_similar_members, "a long, b long").distinct()
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity threshold."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,10 +269,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("a"), F.col("first").alias("b"))
     single = with_words.join(copies.select(F.col("first").alias("doc_id"), "whole"), ["doc_id", "whole"], "left_semi")
 
-    pairs = stored(candidate_pairs(single), "candidates")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    meeting = meeting_documents(single)
+    pairs = stored(candidate_pairs(meeting), "candidates")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = stored(_shingle_sets(texts.join(ends, "doc_id", "left_semi")), "shingle-sets")
+    sets = _sets_of(pairs, texts)
 
     order = F.struct(F.xxhash64("b"), "b")
     likely = pairs.where(F.col("estimate") >= LIKELY_ESTIMATE)
@@ -216,7 +285,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     apart = (pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left")
              .join(roots.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b", "left")
              .where("coalesce(root_a, a) <> coalesce(root_b, b)"))
-    links = links.union(confirmed(apart, sets)).union(copy_links)
+    links = links.union(confirmed(apart, sets))
+
+    roots = stored(connected_components(links), "roots")
+    across = stored(pairs_across(meeting, roots).join(pairs, ["a", "b"], "left_anti"), "across")
+    links = roots.toDF("a", "b").union(confirmed(across, _sets_of(across, texts))).union(copy_links)
 
     roots = stored(connected_components(links), "roots").select(F.col("node").alias("doc_id"), "root")
     component = F.coalesce("root", "doc_id")

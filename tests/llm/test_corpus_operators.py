@@ -59,6 +59,17 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates.near_duplicate_components(table.limit(0)).count() == 0
 
 
+def test_pairs_in_a_crowd_with_one_template_are_found(spark):
+    template = words(330, 1)
+    texts = []
+    for k in range(120):  # both share 350 of 458 shingles, any other two 326 of 482
+        own = words(78, 1000 + k)
+        texts += [" ".join(template + own), " ".join(template + own[:24] + words(54, 5000 + k))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(table).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_statistics_of_odd_texts():
     text = "a b c d e f g h\na b c d e f g h\n### !!\n\n"
     stats = statistics(pa.array([None, "", text]))[0].to_pylist()
