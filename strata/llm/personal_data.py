@@ -1,7 +1,7 @@
 """Personal data in texts: protected values, and terms that give them away.
 
 E-mail addresses, IP addresses, payment cards, phone numbers and secrets are
-protected values. Words that stand near one value again and again disclose it
+protected values. Words that share documents with one value again and again disclose it
 even where the value itself is gone, as a name does that always comes with the
 same address. How much a term tells about a value is their pointwise mutual
 information over the corpus, relative to the value's own information content:
@@ -14,15 +14,19 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.near_duplicates import shingles
 from strata.llm.rows import add_from_text
 from strata.llm.storage import stored
+from strata.llm.wordhash import mix, text_blocks
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret", "term")
@@ -35,10 +39,10 @@ _SECRET = re.compile(r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|secret|toke
                      r"([A-Za-z0-9+/_-]{16,})")
 _WORD = re.compile(r"[^\W_]+(?:[.'-][^\W_]+)*")
 
-NEAR_CHARS = 60
 MIN_CONTEXTS = 3.0
 MIN_DISCLOSURE = 0.8
 TERM_BLOCK = 500_000
+CONTEXT_ORDERS = 4
 
 Span = tuple[int, int, int]  # start, index of the kind in KINDS, end
 
@@ -82,26 +86,31 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def _terms(text: str, spans: list[Span]) -> set[str]:
+    """The distinct words of a text outside its protected values."""
+    if not spans:
+        return {word.lower() for word in set(_WORD.findall(text))}
+    return {m[0].lower() for m in _WORD.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e in spans)}
+
+
+def _contexts(text: str) -> list[int]:
+    """The smallest hashes of a text's shingles in several orders, which near copies share."""
+    _, value = shingles(next(text_blocks(pa.array([text]))))
+    return [int(mix(value + np.uint64(k << 48)).min().view(np.int64)) if len(value) else 0 for k in range(CONTEXT_ORDERS)]
+
+
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words near every protected value: value, term, and the smallest hash among the
-    other words around, which near copies of a passage share."""
+    """Protected values, terms and contexts of every document that has a protected value."""
     for batch in batches:
-        doc, value, term, context = [], [], [], []
+        rows = []
         for number, text in zip(batch.column("number").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            spans = protected_spans(text or "")
-            for start, kind, end in spans:
-                near = [m for side in ((max(start - NEAR_CHARS, 0), start), (end, end + NEAR_CHARS))
-                        for m in _WORD.finditer(text, *side)
-                        if not any(s < m.end() and m.start() < e for s, _, e in spans)]
-                hashes = {_hash(m[0].lower()): m[0].lower() for m in near}
-                low = sorted(hashes)[:2]
-                for h, word in hashes.items():
-                    doc.append(number)
-                    value.append(_hash(f"{KINDS[kind]}:{text[start:end].lower()}"))
-                    term.append(word)
-                    context.append(next((x for x in low if x != h), 0))
-        yield pa.record_batch([pa.array(doc, pa.int64()), pa.array(value, pa.int64()), pa.array(term, pa.string()),
-                               pa.array(context, pa.int64())], names=["number", "value", "term", "context"])
+            if spans := protected_spans(text or ""):
+                values = {_hash(f"{KINDS[kind]}:{text[start:end].lower()}") for start, kind, end in spans}
+                rows.append((number, list(values), list(_terms(text, spans)), _contexts(text)))
+        columns = zip(*rows, strict=True) if rows else [[]] * 4
+        types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.int64()))
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                              names=["number", "values", "terms", "contexts"])
 
 
 def _term_blocks(terms: DataFrame) -> Iterator[frozenset[str]]:
@@ -116,50 +125,67 @@ def _term_blocks(terms: DataFrame) -> Iterator[frozenset[str]]:
         yield frozenset(block)
 
 
-def _count_terms(docs: DataFrame, terms: frozenset[str]) -> DataFrame:
-    """How many documents contain each of the terms."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, int] = {}
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                for word in terms.intersection(_WORD.findall((text or "").lower())):
-                    totals[word] = totals.get(word, 0) + 1
-        yield pa.record_batch([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())],
-                              names=["term", "n"])
-
-    return (docs.select(F.col("text").cast("string")).mapInArrow(count, "term string, n long")
-            .groupBy("term").agg(F.sum("n").alias("with_term")))
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents contain each term, in parts that are still to be added up."""
+    totals: Counter[str] = Counter()
+    for batch in chain(batches, [None]):
+        for text in batch.column("text").to_pylist() if batch else ():
+            totals.update(_terms(text or "", protected_spans(text or "")))
+            if len(totals) >= TERM_BLOCK:
+                yield pa.record_batch([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())],
+                                      names=["term", "n"])
+                totals = Counter()
+    yield pa.record_batch([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())],
+                          names=["term", "n"])
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """Terms that disclose a protected value: ``term`` and its highest ``disclosure``.
 
-    A term needs several independent contexts with the same value. Their
-    effective number is the exponential of the entropy of the contexts, so
-    that thousands of copies of one passage count as one.
+    Term and value count together wherever they share a document. A term needs
+    several independent documents with the same value. Their effective number
+    is one over the chance that two of them have the same context, so that
+    thousands of near copies of one text count as one or two.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.col("text").cast("string"))
-    near = stored(numbered.mapInArrow(_mentions, "number long, value long, term string, context long"), "mentions")
+    texts = docs.select(F.col("text").cast("string"))
+    numbered = texts.select(F.monotonically_increasing_id().alias("number"), "text")
+    mentions = stored(numbered.mapInArrow(
+        _mentions, "number long, values array<long>, terms array<string>, contexts array<long>"), "mentions")
+    values = mentions.select("number", F.explode("values").alias("value"))
+    repeated = stored(values.groupBy("value").agg(F.count("*").alias("with_value"))
+                      .where(F.col("with_value") >= MIN_CONTEXTS), "repeated-values")
+    most = repeated.agg(F.max("with_value")).first()[0]
+    if most is None:
+        return docs.sparkSession.createDataFrame([], "term string, disclosure double")
+    n_docs = docs.count()
+
+    def rare_enough(with_value: Column) -> Column:
+        """Whether a term can reach the threshold even if it stands beside every copy of the value."""
+        reach = F.pow(F.lit(float(n_docs)), 1 - MIN_DISCLOSURE) * F.pow(with_value, F.lit(MIN_DISCLOSURE))
+        return F.col("with_term") <= reach * (1 + 1e-9)
+
+    counted = stored(texts.mapInArrow(_count_terms, "term string, n long").groupBy("term")
+                     .agg(F.sum("n").alias("with_term"))
+                     .where((F.col("with_term") >= MIN_CONTEXTS) & rare_enough(F.lit(float(most)))), "term-counts")
+    valued = stored(values.join(repeated, "value"), "valued")
+    terms = (mentions.join(valued.select("number").distinct(), "number", "left_semi")
+             .select("number", F.explode("terms").alias("term")).join(counted, "term"))
+    information = F.log(F.lit(n_docs) * F.col("with_both") / (F.col("with_value") * F.col("with_term")))
+    content = F.log(F.greatest(F.lit(n_docs) / F.col("with_value"), F.lit(1.0 + 1e-9)))
+    together = stored(valued.join(terms, "number").where(rare_enough(F.col("with_value"))), "together")
+    telling = stored(together.groupBy("value", "term", "with_value", "with_term").agg(F.count("*").alias("with_both"))
+                     .where(F.col("with_both") >= MIN_CONTEXTS)
+                     .select("value", "term", (information / content).alias("disclosure"))
+                     .where(F.col("disclosure") >= MIN_DISCLOSURE), "telling")
+
     count = F.col("n")
-    repeated = (near.groupBy("value", "term", "context").agg(F.count("*").alias("n"))
-                .groupBy("value", "term").agg(F.sum("n").alias("all"), F.sum(count * F.log(count)).alias("spread"))
-                .where(F.log("all") - F.col("spread") / F.col("all") >= float(np.log(MIN_CONTEXTS) - 1e-9)))
-    repeated = stored(repeated.select("value", "term"), "repeated-terms")
-    found = docs.sparkSession.createDataFrame([], "term string, disclosure double")
-    n_docs = None
-    for terms in _term_blocks(repeated):
-        n_docs = n_docs or docs.count()
-        with_term = stored(_count_terms(docs, terms), "term-counts")
-        both = near.join(repeated, ["value", "term"]).groupBy("value", "term").agg(
-            F.countDistinct("number").alias("with_both"))
-        with_value = near.join(repeated.select("value").distinct(), "value").groupBy("value").agg(
-            F.countDistinct("number").alias("with_value"))
-        information = F.log(F.lit(n_docs) * F.col("with_both") / (F.col("with_value") * F.col("with_term")))
-        content = F.log(F.greatest(F.lit(n_docs) / F.col("with_value"), F.lit(1.0 + 1e-9)))
-        found = found.union(both.join(with_value, "value").join(with_term, "term")
-                            .groupBy("term").agg(F.max(information / content).alias("disclosure"))
-                            .where(F.col("disclosure") >= MIN_DISCLOSURE))
-    return stored(found, "disclosing-terms")
+    independent = (together.join(telling, ["value", "term"]).join(mentions.select("number", "contexts"), "number")
+                   .select("value", "term", "disclosure", F.posexplode("contexts").alias("order", "context"))
+                   .groupBy("value", "term", "disclosure", "order", "context").agg(F.count("*").alias("n"))
+                   .groupBy("value", "term", "disclosure", "order")
+                   .agg(F.sum("n").alias("all"), F.sum(count * count).alias("alike"))
+                   .where(F.col("all") * F.col("all") >= MIN_CONTEXTS * F.col("alike")))
+    return stored(independent.groupBy("term").agg(F.max("disclosure").alias("disclosure")), "disclosing-terms")
 
 
 def with_spans(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:

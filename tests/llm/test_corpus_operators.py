@@ -130,6 +130,14 @@ def test_terms_that_disclose_a_value_are_removed(spark):
     assert clean[12] == "rare words here [EMAIL] in every copy"
 
 
+def test_names_far_from_a_value_and_in_signatures_are_removed(spark):
+    far = [f"Quimbly {' '.join(words(40, k))} f@example.org" for k in range(12)]
+    signed = [f"{' '.join(words(40, 100 + k))} {'regards ' * 8}Vexford s@example.org {'regards ' * 8}" for k in range(12)]
+    rows = [*far, *signed, *(" ".join(words(40, 200 + k)) for k in range(100))]
+    clean = personal_data.sanitised(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
+    assert not any("Quimbly" in r.text or "Vexford" in r.text for r in clean)
+
+
 def test_host_reputation_and_rules(spark):
     pages = [(i, f"http://{host}.example.net/p{i}") for i, host in enumerate(["good"] * 40 + ["bad"] * 40 + ["new"])]
     pages += [(90, "HTTP://A.Example.ORG/es/1?x"), (91, "http://x.com/de/"), (92, None), (93, "nothing")]
