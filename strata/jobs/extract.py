@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from strata.functions import as_of_literal
 from strata.jobs.common import EMPTY_MARK, RUN_TIME, raw
+from strata.jobs.layers import BRONZE_SQL
 from strata.plans import players
-from strata.session import fresh_dir
+from strata.session import fresh_dir, stored
 from strata.sources import csv_format, extract
 from strata.sources.tables import read_table
 
@@ -102,6 +103,27 @@ def backfill_extract_windows(spark: SparkSession, root: str,
     return rows
 
 
+def _typed_record(rows: DataFrame) -> DataFrame:
+    """Landing rows with a ``record`` of all their values, typed as in bronze."""
+    typed = {c: players.TYPE_PARSERS[c](F.col(c).cast("string")) for c in players.TYPE_PARSERS}
+    return rows.withColumn("record", F.struct(*(typed.get(c, F.col(c)).alias(c) for c in players.LANDING_COLUMNS)))
+
+
+def changed_accounts(source: DataFrame, delivered: DataFrame) -> DataFrame:
+    """In-scope accounts, whenever registered, that were never delivered or changed since."""
+    current = landing_rows(source.where(extract.scope_filter(COMPANY, CURRENCIES)))
+    return extract.changed_records(_typed_record(current), _typed_record(delivered), ["id", "db"],
+                                   players.LOAD_COLUMNS[::-1]).drop("record")
+
+
+def extract_changed_accounts(spark: SparkSession, root: str, run_time: str = RUN_TIME) -> DataFrame:
+    """Land the accounts that the raw table lacks or holds in an older state as one CSV batch (none
+    when empty). The daily extract sees an account only on the day of its registration."""
+    rows = stored(changed_accounts(accounts(spark, root), raw(spark, root)), "changed-accounts")
+    land_extract(spark, rows.drop("change"), fresh_dir(spark, "landing"), run_time)
+    return rows
+
+
 def extract_scope_rejects(spark: SparkSession, root: str, run_time: str = RUN_TIME) -> DataFrame:
     """Accounts registered in the window that the scope filter drops, and
     whether only dirty currency text lost them."""
@@ -157,3 +179,15 @@ EXTRACT_SCOPE_REJECTS_SQL = (
     "AND created_date < TIMESTAMP '2027-01-01 00:00:00') WHERE reason IS NOT NULL")
 
 EXPORT_CSV_ROUNDTRIP_SQL = f"SELECT {', '.join(players.LANDING_COLUMNS)} FROM player_data"
+
+_SAME = " AND ".join(f"d.{c} IS NOT DISTINCT FROM t.{c}" for c in players.LANDING_COLUMNS)
+_TYPED_ACCOUNTS = BRONZE_SQL.replace(", _file_name, _loaded_at", "").replace(
+    "FROM player_data", "FROM (SELECT * REPLACE (created_date::VARCHAR AS created_date) FROM accounts)")
+
+EXTRACT_CHANGED_ACCOUNTS_SQL = (
+    f"WITH accounts AS (SELECT {_LANDING_SELECT} FROM users WHERE {_SCOPE}), typed AS ({_TYPED_ACCOUNTS}), "
+    f"delivered AS (SELECT * FROM ({BRONZE_SQL}) QUALIFY rank() OVER "
+    "(PARTITION BY id, db ORDER BY _loaded_at DESC, _file_name DESC) = 1), "
+    "changes AS (SELECT t.id, t.db, CASE WHEN NOT EXISTS (SELECT 1 FROM delivered d WHERE d.id = t.id AND d.db = t.db) "
+    f"THEN 'new' WHEN NOT EXISTS (SELECT 1 FROM delivered d WHERE {_SAME}) THEN 'changed' END AS change FROM typed t) "
+    "SELECT a.*, change FROM accounts a JOIN changes c ON a.id = c.id AND a.db = c.db WHERE change IS NOT NULL")

@@ -21,6 +21,9 @@ TS = "_loaded_at"
 LOOKUP_MOMENT = "2026-04-01 00:00:00"
 FEED_PERIOD = ("2026-04-01 00:00:00", "2026-07-01 00:00:00")
 
+# First and last moment at which cohorts are counted; each is the end of the month before.
+COHORT_MOMENTS = ("2024-02-01", "2027-01-01")
+
 
 def status_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "status_history")
@@ -88,6 +91,24 @@ def status_changes_in_period(spark: SparkSession, root: str,
                     *[f"prev_{c}" for c in TRACKED]))
 
 
+def repair_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history without gaps, overlaps and second open versions, as crashed or doubled runs
+    leave them. It replaces the stored one in full once it is written."""
+    return materialize_table(scd2.repaired(status_history(spark, root), KEY), target(spark, "silver", "player_status_snapshot"))
+
+
+def registration_cohorts(spark: SparkSession, root: str, moments: tuple[str, str] = COHORT_MOMENTS) -> DataFrame:
+    """For each month of registration, how many players are known at every month's end and how many of
+    them have an open account. Players without a registration time form a cohort of their own."""
+    known = scd2.versions_at_month_starts(status_history(spark, root), KEY, *moments, ["regulatory_status"])
+    registered = (read_table(spark, root, "player_state").where(F.col(KEY).isNotNull()).groupBy(KEY)
+                  .agg(F.date_trunc("month", F.min("created_date")).cast("date").alias("cohort_month")))
+    return (known.join(registered, KEY, "left").groupBy("cohort_month", F.add_months("moment", -1).alias("month"))
+            .agg(F.count("*").alias("players"),
+                 F.count_if(F.coalesce(F.col("regulatory_status") == "ABIERTO", F.lit(False))).alias("open_players"))
+            .withColumn("open_share", F.col("open_players") / F.col("players")))
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 _VERSION = ("md5(player_id || '|' || strftime(_loaded_at, '%Y-%m-%d %H:%M:%S.%f'))")
@@ -161,3 +182,20 @@ STATUS_CHANGES_IN_PERIOD_SQL = _WITH_PREV + (
     "prev_alias, prev_regulatory_status, prev_verified, prev_city FROM h WHERE has_prev "
     "AND valid_from >= TIMESTAMP '2026-04-01 00:00:00' "
     "AND valid_from < TIMESTAMP '2026-07-01 00:00:00'")
+
+REPAIR_STATUS_HISTORY_SQL = (
+    "SELECT * REPLACE (lead(valid_from) OVER (PARTITION BY player_id ORDER BY valid_from) AS valid_to) FROM ("
+    "SELECT * FROM status_history QUALIFY row_number() OVER (PARTITION BY player_id, valid_from "
+    "ORDER BY version_id DESC) = 1)")
+
+REGISTRATION_COHORTS_SQL = (
+    "WITH months AS (SELECT m::DATE AS month, m + INTERVAL 1 MONTH AS t FROM "
+    "range(TIMESTAMP '2024-01-01', TIMESTAMP '2027-01-01', INTERVAL 1 MONTH) r(m)), "
+    "known AS (SELECT month, player_id, regulatory_status FROM months JOIN status_history "
+    "ON valid_from <= t AND (valid_to IS NULL OR t < valid_to) QUALIFY row_number() OVER ("
+    "PARTITION BY month, player_id ORDER BY valid_from DESC, version_id DESC) = 1), "
+    "registered AS (SELECT player_id, date_trunc('month', min(created_date))::DATE AS cohort_month "
+    "FROM player_state GROUP BY player_id) "
+    "SELECT cohort_month, month, count(*) AS players, "
+    "count(*) FILTER (WHERE regulatory_status = 'ABIERTO') AS open_players, open_players / players AS open_share "
+    "FROM known LEFT JOIN registered USING (player_id) GROUP BY cohort_month, month")

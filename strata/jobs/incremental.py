@@ -11,6 +11,8 @@ from strata.jobs.layers import BRONZE_SQL, NEWEST_FIRST_SQL
 from strata.operators import incremental
 from strata.operators.dedup import latest_per_key
 from strata.plans import players
+from strata.session import fresh_dir
+from strata.sources.bucket_table import BucketTable
 from strata.sources.layers import materialize_table
 from strata.sources.tables import read_table
 
@@ -102,6 +104,16 @@ def upsert_change_report(spark: SparkSession, root: str) -> DataFrame:
     return incremental.change_report(stored, changes, "player_id", COMPARED_COLUMNS)
 
 
+def upsert_player_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Merge each day's deliveries into the upserted player table, kept in buckets of players, and
+    report what each day did to every bucket it touched."""
+    state = player_state(spark, root)
+    table = BucketTable(spark, f"{fresh_dir(spark, 'player-buckets')}/player_data_incremental", "player_id")
+    table.seed(state)
+    delivered = incremental.rows_since(players.to_state_rows(bronze(spark, root)), "_loaded_at", current_mark(state))
+    return table.upsert_batches(delivered.withColumn("load_date", F.to_date("_loaded_at")), "load_date", players.NEWEST_FIRST)
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 _MARK = ("(SELECT coalesce(max(_loaded_at), TIMESTAMP '1900-01-01 00:00:00') "

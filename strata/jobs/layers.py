@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.common import RUN_TIME, bronze, player_layers, raw, staging, target
 from strata.plans import players
+from strata.plans.mart_changes import CurrentMart
+from strata.plans.raw_compaction import distinct_records
+from strata.session import fresh_dir
 from strata.sources.layers import materialize_table, materialize_view
 
 
@@ -54,6 +57,18 @@ def latest_row_per_player(spark: SparkSession, root: str) -> DataFrame:
     return players.latest_deliveries(raw(spark, root))
 
 
+def compact_raw_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table without the repeated records of overlapping extracts and reloaded files. Every
+    layer built from it stays the same."""
+    return materialize_table(distinct_records(raw(spark, root)), target(spark, "raw", "player_data"))
+
+
+def incremental_mart_deltas(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
+    """Bring a new city mart up to date from the changes of every day, and return those changes."""
+    mart = CurrentMart(spark, fresh_dir(spark, "city-mart"), as_of)
+    return mart.apply(raw(spark, root)).drop("known_tenure_change")
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 _TS_RE = (r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,9})?)?"
@@ -153,3 +168,27 @@ LATEST_ROW_PER_PLAYER_SQL = (
     f"{NEWEST_FIRST_SQL}) AS rn "
     "FROM player_data) WHERE rn = 1"
 )
+
+COMPACT_RAW_DELIVERIES_SQL = (
+    f"SELECT {', '.join(players.LANDING_COLUMNS)}, max((_loaded_at, _file_name))[2] AS _file_name, "
+    "max(_loaded_at) AS _loaded_at FROM player_data GROUP BY ALL")
+
+_TEXT_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["_loaded_at", "_file_name", *players.LANDING_COLUMNS])
+
+INCREMENTAL_MART_DELTAS_SQL = (
+    "WITH days AS (SELECT *, _loaded_at::DATE AS load_date FROM player_data QUALIFY row_number() OVER "
+    f"(PARTITION BY id, _loaded_at::DATE ORDER BY {_TEXT_ORDER}) = 1), "
+    f"latest AS ({BRONZE_SQL.replace('FROM player_data', 'FROM days')}), staging AS ({STAGING_SELECT_SQL}), "
+    f"standing AS (SELECT player_id, s._loaded_at::DATE AS load_date, d.* FROM staging s LEFT JOIN LATERAL (SELECT true AS member, "
+    "city AS c, s.currency_code AS k, coalesce(s.verified, false)::INT AS v, "
+    "coalesce(date_diff('day', s.created_date::DATE, DATE '2027-01-01'), 0) AS t "
+    "WHERE s.is_email_invalid = false AND s.is_underage = false) d ON true), "
+    "steps AS (SELECT *, lag(member) OVER w AS m0, lag(c) OVER w AS c0, lag(k) OVER w AS k0, lag(v) OVER w AS v0, "
+    "lag(t) OVER w AS t0 FROM standing WINDOW w AS (PARTITION BY player_id ORDER BY load_date)), "
+    "sides AS (SELECT load_date, c AS city, k AS currency_code, "
+    "(m0 IS NULL OR c IS DISTINCT FROM c0 OR k <> k0)::INT AS i, 0 AS o, v, t FROM steps WHERE member "
+    "UNION ALL SELECT load_date, c0, k0, 0, (member IS NULL OR c IS DISTINCT FROM c0 OR k <> k0)::INT, -v0, -t0 "
+    "FROM steps WHERE m0) "
+    "SELECT load_date, city, currency_code, sum(i)::BIGINT AS players_in, sum(o)::BIGINT AS players_out, "
+    "sum(v)::BIGINT AS verified_change, sum(t)::BIGINT AS tenure_days_change FROM sides GROUP BY ALL "
+    "HAVING players_in <> 0 OR players_out <> 0 OR verified_change <> 0 OR tenure_days_change <> 0")

@@ -76,3 +76,13 @@ def materialize(df):
     lost executor does not force the whole upstream plan to run again."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(rows, purpose: str):
+    """Write ``rows`` as Parquet under the shared folder and read them back.
+
+    Like ``materialize``, but later steps read only the columns they use.
+    """
+    path = f"{fresh_dir(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

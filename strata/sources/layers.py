@@ -46,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Path of the current (newest committed) version, or None if there is none."""
     versions = list_versions(spark, table)
@@ -77,6 +83,22 @@ def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
     _write_text(spark, path, "\n".join(lines))
 
 
+def publish_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a file of lines that appears under its name only when it is complete."""
+    folder, name = path.rsplit("/", 1)
+    unfinished = f"{folder}/_{name}-{uuid.uuid4().hex[:8]}"
+    write_lines(spark, unfinished, lines)
+    fs, target, jvm = _fs(spark, path)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(unfinished), target):
+        raise OSError(f"could not write {path}")
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    fs, hpath, _ = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def read_lines(spark: SparkSession, path: str) -> list[str]:
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):

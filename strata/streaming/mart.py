@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans import players
 from strata.sources.layers import publish_version, read_current
-from strata.streaming.state import LatestByKey, version_name
+from strata.streaming.ingest import stream_identity
+from strata.streaming.state import LatestByKey, batch_number, version_name
 
 
 def latest_state(spark: SparkSession, table: str) -> LatestByKey:
@@ -25,13 +26,14 @@ def mart_from_latest(latest: DataFrame, as_of) -> DataFrame:
     return players.city_mart(players.player_dimension(staged, as_of))
 
 
-def mart_batch_writer(spark: SparkSession, state_table: str, mart_table: str, as_of):
+def mart_batch_writer(spark: SparkSession, state_table: str, mart_table: str, checkpoint: str, as_of):
     state = latest_state(spark, state_table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         typed = players.build_bronze(batch.select(*players.RAW_COLUMNS))
-        latest = state.fold(typed, batch_id)
-        publish_version(mart_from_latest(latest, as_of), mart_table, version_name(batch_id))
+        number = batch_number(spark, state_table, stream_identity(spark, checkpoint), batch_id)
+        latest = state.fold(typed, number)
+        publish_version(mart_from_latest(latest, as_of), mart_table, version_name(number))
 
     return write_batch
 
@@ -39,7 +41,7 @@ def mart_batch_writer(spark: SparkSession, state_table: str, mart_table: str, as
 def start_mart_stream(spark: SparkSession, deliveries: DataFrame, state_table: str,
                       mart_table: str, checkpoint: str, as_of, batch_fn=None,
                       available_now: bool = True) -> StreamingQuery:
-    fn = batch_fn or mart_batch_writer(spark, state_table, mart_table, as_of)
+    fn = batch_fn or mart_batch_writer(spark, state_table, mart_table, checkpoint, as_of)
     writer = deliveries.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

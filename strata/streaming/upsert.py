@@ -24,6 +24,7 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.incremental import merge_upsert, rows_since
 from strata.plans import players
 from strata.sources.layers import exists, publish_version
+from strata.streaming.ingest import stream_identity
 
 KEY = "player_id"
 # Partition column of the change log: one value per micro-batch.
@@ -37,12 +38,13 @@ def newest_changes(deliveries: DataFrame, mark) -> DataFrame:
     return latest_per_key(rows_since(typed, "_loaded_at", mark), [KEY], players.NEWEST_FIRST)
 
 
-def change_log_writer(log_table: str):
+def change_log_writer(spark: SparkSession, log_table: str, checkpoint: str):
     """``foreachBatch``: append the players changed by a micro-batch to its own
-    partition of the change log."""
+    partition of the change log. Streams with different checkpoints can share a log."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*players.STATE_COLUMNS).withColumn(LOG_BATCH, F.lit(f"{batch_id:012d}"))
+        tag = f"{stream_identity(spark, checkpoint)}-{batch_id:012d}"
+        (batch.select(*players.STATE_COLUMNS).withColumn(LOG_BATCH, F.lit(tag))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOG_BATCH).parquet(log_table))
 
@@ -53,7 +55,7 @@ def start_upsert_stream(spark: SparkSession, deliveries: DataFrame, log_table: s
                         checkpoint: str, mark, batch_fn=None,
                         available_now: bool = True) -> StreamingQuery:
     """Start merging a stream of raw deliveries; the bookmark is fixed at start."""
-    fn = batch_fn or change_log_writer(log_table)
+    fn = batch_fn or change_log_writer(spark, log_table, checkpoint)
     writer = (newest_changes(deliveries, mark).writeStream.outputMode("update")
               .foreachBatch(fn).option("checkpointLocation", checkpoint))
     if available_now:

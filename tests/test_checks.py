@@ -1,6 +1,7 @@
 import pytest
 
 from strata.jobs import checks
+from strata.operators.checks import check_no_leak
 from tests.compare import assert_same_rows
 
 CASES = [(name, getattr(checks, name), getattr(checks, name.upper() + "_SQL")) for name in [
@@ -14,3 +15,10 @@ CASES = [(name, getattr(checks, name), getattr(checks, name.upper() + "_SQL")) f
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_check_matches_sql(spark, sf001, duck, name, job, sql):
     assert_same_rows(job(spark, sf001), duck, sql)
+
+
+def test_an_underage_player_in_the_dimension_is_reported(spark):
+    # made-up players: one known minor, one adult, one of unknown age
+    staged = spark.createDataFrame([("1", True), ("2", False), ("3", None)], "player_id string, is_underage boolean")
+    leak = check_no_leak(staged.select("player_id"), staged, "player_id", "is_underage")
+    assert [r.player_id for r in leak.collect()] == ["1"]

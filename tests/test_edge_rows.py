@@ -139,9 +139,12 @@ def test_freshness_excludes_row_exactly_ten_minutes_old(spark):
 
 
 def test_latest_per_player_ties_and_null_ids(spark):
-    rows = [("1", "x", "f1", 1), ("1", "y", "f2", 1), ("1 ", "z", "f1", 5), (None, "a", "f1", 1),
-            (None, "b", "f1", 2)]
-    df = spark.createDataFrame(rows, "id string, alias string, _file_name string, t int") \
-        .withColumn("_loaded_at", F.timestamp_seconds("t").cast("timestamp_ntz")).drop("t")
+    # made-up deliveries: id, alias, file and load time
+    rows = [("1", "x", "f1", 1), ("1", "y", "f2", 1), ("1 ", "z", "f1", 5), (None, "a", "f1", 1), (None, "b", "f1", 2)]
+    template = raw_rows(spark, [{"id": i, "alias": alias} for i, alias, _, _ in rows])
+    files = spark.createDataFrame(rows, "id string, alias string, file string, t int")
+    df = template.join(files, "alias").select(
+        *(template[c] for c in players.LANDING_COLUMNS if c != "alias"), "alias", F.col("file").alias("_file_name"),
+        F.timestamp_seconds("t").cast("timestamp_ntz").alias("_loaded_at"))
     got = {r.id: r.alias for r in players.latest_deliveries(df).collect()}
     assert got == {"1": "y", "1 ": "z", None: "b"}

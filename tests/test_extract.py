@@ -64,3 +64,20 @@ def test_backfill_lands_one_batch_per_nonempty_day(spark, sf001, tmp_path):
     total = (csv_format.csv_reader(spark, players.LANDING_COLUMNS)
              .option("recursiveFileLookup", "true").csv(str(tmp_path)).count())
     assert total == rows.count()
+
+
+def test_landing_again_in_other_parts_keeps_the_batch(spark, tmp_path):
+    for parts in (1, 3):
+        path = extract.export_csv_batch(spark.range(12).repartition(parts), str(tmp_path), "2027-01-01 00:00:00")
+        names = sorted(n for n in os.listdir(path) if n.endswith(".csv"))
+        assert len(names) == 1
+
+
+def test_changed_accounts_are_extracted_once(spark, sf0001, tmp_path):
+    accounts, delivered = jobs.accounts(spark, sf0001), jobs.raw(spark, sf0001)
+    changed = jobs.changed_accounts(accounts, delivered)
+    assert {r[0] for r in changed.select("change").distinct().collect()} == {"new", "changed"}
+    path = extract.export_csv_batch(changed.drop("change"), str(tmp_path), "2027-01-01 00:00:00")
+    loaded = csv_format.read_csv(spark, path, players.LANDING_COLUMNS).withColumns(
+        {"_file_name": F.lit("players/new"), "_loaded_at": F.lit("2030-01-01").cast("timestamp_ntz")})
+    assert jobs.changed_accounts(accounts, delivered.unionByName(loaded)).count() == 0

@@ -73,7 +73,7 @@ def test_stream_upsert_equals_batch_upsert(spark, tmp_path):
     log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
 
     def start(crash):
-        fn = upsert.change_log_writer(log)
+        fn = upsert.change_log_writer(spark, log, ckpt)
         return upsert.start_upsert_stream(spark, stream, log, ckpt, mark,
                                           batch_fn=FailAfter(fn, 1) if crash else fn)
 
@@ -94,7 +94,7 @@ def test_stream_mart_equals_batch_mart(spark, tmp_path):
     as_of = "2027-01-01 00:00:00"
 
     def start(crash):
-        fn = mart.mart_batch_writer(spark, state, table, as_of)
+        fn = mart.mart_batch_writer(spark, state, table, ckpt, as_of)
         return mart.start_mart_stream(spark, stream, state, table, ckpt, as_of,
                                       batch_fn=FailAfter(fn, 1) if crash else fn)
 
@@ -116,3 +116,16 @@ def test_compacted_target_equals_merged_read(spark, tmp_path):
     compacted = spark.read.parquet(path)
     assert sorted(spark_rows(compacted), key=str) == sorted(
         spark_rows(upsert.current_target(spark, base, log)), key=str)
+
+
+def test_two_streams_keep_each_others_changes(spark, tmp_path):
+    as_of, schema = "2027-01-01 00:00:00", RAW_SCHEMA
+    log, state, table = (str(tmp_path / n) for n in ("log", "latest", "mart"))
+    for k in range(2):
+        folder = str(tmp_path / f"in{k}")
+        spark.createDataFrame([delivery(f"{k}-{i}", 2, "a") for i in range(40)], schema).write.parquet(folder)
+        rows = spark.readStream.schema(schema).parquet(folder)
+        upsert.start_upsert_stream(spark, rows, log, f"{folder}-upsert", "2026-01-01 00:00:00").awaitTermination()
+        mart.start_mart_stream(spark, rows, state, table, f"{folder}-mart", as_of).awaitTermination()
+    assert upsert.logged_changes(spark, log).count() == 80
+    assert [r.players for r in mart.current_mart(spark, table).collect()] == [80]
