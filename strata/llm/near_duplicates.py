@@ -20,9 +20,13 @@ similarity of 0.75 or more; a component is everything reachable over links.
    links have not joined already. A pair inside one component cannot change
    the result, so every pair that met is decided exactly.
 5. Members of one bucket that are still in different components are compared by
-   their sketches inside the tasks, hub or not, and those that may be similar are
-   confirmed too. Crowded buckets are cut into blocks for this, and every two
-   blocks meet in some task.
+   their sketches inside the tasks, hub or not. Those with a partner that may be
+   similar meet again with their full sets. Crowded buckets are cut into blocks for
+   this, and every two blocks meet in some task.
+
+Full sets are only made for documents that have a pair to confirm, and travel to each
+piece of work once, not once a pair. A piece returns the links that join components, at
+most one less than it has documents.
 
 Links are never invented, but one can be missed: two documents just above the
 threshold may share no band at all (a chance of 1 in 40,000 at the threshold).
@@ -36,12 +40,13 @@ from math import ceil, exp
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.components import connected_components
 from strata.llm.storage import stored
 from strata.llm.wordhash import TextBlock, distinct_per_text, mix, text_blocks
+from strata.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -62,6 +67,8 @@ HUB_ORDERS = 4
 
 # Members of a bucket that are compared with each other in one piece of work.
 BLOCK_MEMBERS = 1000
+# Places in the bitmap of the documents whose sets are needed, 8 MB; a prime number.
+ID_PLACES = 67_108_859
 # Sketches of a pair that goes on to the exact test differ in so many bits at most.
 MOST_DIFFERENT = ceil(SKETCH_BITS / 2 * (1 - exp(-4 * BANDS * ROWS * (1 - MIN_ESTIMATE) / SKETCH_BITS)))
 
@@ -128,24 +135,39 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, schema)
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the places of all ``doc_id`` set; other ids can share a place."""
+    place = F.pmod("doc_id", F.lit(ID_PLACES))
+    words = ids.groupBy(F.floor(place / 64).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(doc_id, {ID_PLACES}) % 64 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(ID_PLACES // 64 + 1, dtype=np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap.view(np.uint8)
+
+
+def _sets_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """``doc_id`` and the full shingle set of the documents in ``ids``.
+
+    A bitmap of ``ids`` tells the tasks that read the texts which ones to leave out, so texts are
+    not moved to be joined. In a corpus with far more than ``ID_PLACES`` documents to confirm
+    it leaves out few, and the join after it takes longer.
+    """
+    bitmap = _marked(ids)
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
+            place = batch.column("doc_id").fill_null(0).to_numpy() % ID_PLACES
+            batch = batch.filter(pa.array(bitmap[place // 8] >> (place % 8).astype(np.uint8) & 1 > 0))
             for block in text_blocks(batch.column("text")):
                 text, value = shingles(block)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=block.size))]) * 8
                 sets = pa.Array.from_buffers(pa.large_binary(), block.size,
                                              [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(value)])
-                yield pa.record_batch([ids.slice(block.first, block.size), sets.cast(pa.binary())],
+                yield pa.record_batch([batch.column("doc_id").slice(block.first, block.size), sets.cast(pa.binary())],
                                       names=["doc_id", "shingles"])
 
-    return docs.mapInArrow(collect, "doc_id long, shingles binary")
-
-
-def _sets_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return stored(_shingle_sets(texts.join(ends, "doc_id", "left_semi")), "shingle-sets")
+    sets = texts.mapInArrow(collect, "doc_id long, shingles binary")
+    return stored(sets.join(ids.select("doc_id").distinct(), "doc_id", "left_semi"), "shingle-sets")
 
 
 def _bucket_keys(bands: str = "bands") -> Column:
@@ -167,8 +189,8 @@ def meeting_documents(signed: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(meeting: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents with different shingle sets that met a common
-    hub, with the similarity ``estimate`` of their odd sketches."""
+    """Pairs ``a`` < ``b`` of documents with different shingle sets, one of them the ``hub`` of a
+    bucket with both, with the similarity ``estimate`` of their odd sketches."""
     buckets = meeting.select("doc_id", "met", F.explode(_bucket_keys()).alias("key"))
     rank = F.xxhash64("doc_id", F.pmod("key", F.lit(HUB_ORDERS)))
     central = F.col("met") + F.pmod(F.xxhash64("doc_id"), F.lit(1000)) / 1000
@@ -177,8 +199,8 @@ def candidate_pairs(meeting: DataFrame) -> DataFrame:
             .where("n > 1").select("key", F.explode(F.array_distinct(F.array("centre", "other"))).alias("hub")))
     hubs = stored(hubs, "hubs")
     pairs = stored(buckets.join(hubs, "key").where("doc_id <> hub")
-                   .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(),
-                   "pairs")
+                   .groupBy(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
+                   .agg(F.min("hub").alias("hub")), "pairs")
 
     differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, bits: total + bits)
@@ -186,11 +208,11 @@ def candidate_pairs(meeting: DataFrame) -> DataFrame:
     return (pairs.join(meeting.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
             .join(meeting.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
             .withColumn("differ", differ).where(F.col("differ") <= MOST_DIFFERENT)
-            .select("a", "b", (1 - apart / (2 * BANDS * ROWS)).alias("estimate")))
+            .select("a", "b", "hub", (1 - apart / (2 * BANDS * ROWS)).alias("estimate")))
 
 
-def _similar_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbouring rows of one ``work`` in different components whose sketches are close."""
+def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join the batches of rows in order of ``work`` so that no piece of work is cut."""
     waiting: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
         if batch is not None:
@@ -200,26 +222,34 @@ def _similar_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         elif not waiting:
             return
         rows = pa.Table.from_batches(waiting).combine_chunks()
-        work, doc, root, side = (rows[c].to_numpy() for c in ("work", "doc_id", "root", "side"))
+        work = rows["work"].to_numpy()
         # The last piece of work may go on in the next batch.
         n = len(work) if batch is None else int(np.flatnonzero(work != work[-1])[-1]) + 1
-        sketch = np.frombuffer(rows["sketch"].combine_chunks().flatten().to_numpy(), np.uint64).reshape(len(work), -1)
         waiting = rows.slice(n).to_batches()
-        at, distance = np.arange(n), 0
+        yield rows.slice(0, n).combine_chunks()
+
+
+def _with_close_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each piece of work that have one in another component with a close sketch."""
+    for rows in _whole_pieces(batches):
+        work, root, side = (rows[c].to_numpy() for c in ("work", "root", "side"))
+        sketch = np.frombuffer(rows["sketch"].combine_chunks().flatten().to_numpy(), np.uint64).reshape(len(work), -1)
+        at, distance, close = np.arange(len(work)), 0, np.zeros(len(work), dtype=bool)
         while len(at):
             distance += 1
-            at = at[at + distance < n]
+            at = at[at + distance < len(work)]
             at = at[work[at] == work[at + distance]]
             x = at[(root[at] != root[at + distance]) & ((side[at] < 0) | (side[at] != side[at + distance]))]
-            y = x + distance
-            close = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1) <= MOST_DIFFERENT
-            if close.any():
-                x, y = doc[x[close]], doc[y[close]]
-                yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+            x = x[np.bitwise_count(sketch[x] ^ sketch[x + distance]).sum(axis=1) <= MOST_DIFFERENT]
+            close[x] = close[x + distance] = True
+        yield from rows.select(PIECE).filter(pa.array(close)).to_batches()
+
 
+PIECE = ["work", "side", "doc_id", "root"]
 
-def pairs_across(meeting: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that share a band, may be similar and are in different components.
+
+def members_apart(meeting: DataFrame, roots: DataFrame) -> DataFrame:
+    """Documents that share a band with one that may be similar but is in a different component.
 
     A bucket of more than ``BLOCK_MEMBERS`` is cut into blocks. Each two blocks
     are one piece of ``work``, and ``side`` tells them apart; within a single block it is -1.
@@ -235,24 +265,66 @@ def pairs_across(meeting: DataFrame, roots: DataFrame) -> DataFrame:
                .select("doc_id", "root", "sketch",
                        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("work"),
                        F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side")))
-    return members.repartition("work").sortWithinPartitions("work").mapInArrow(_similar_members, "a long, b long").distinct()
+    return members.repartition("work").sortWithinPartitions("work").mapInArrow(
+        _with_close_partners, "work long, side long, doc_id long, root long")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity threshold."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= MIN_PERCENT * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _joining_links(doc: np.ndarray, root: np.ndarray, side: np.ndarray, sets: np.ndarray,
+                   size: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between the documents of one piece of work that join their components.
+
+    Each document is compared at once with all later ones that are not joined with it yet.
+    """
+    component = np.unique(root, return_inverse=True)[1]
+    shingle = np.unique(sets, return_inverse=True)[1]
+    start = np.cumsum(size) - size
+    is_mine = np.zeros(len(sets), dtype=bool)
+    for x in range(len(doc) - 1):
+        later = slice(x + 1, None)
+        open_ = (component[later] != component[x]) & ((side[later] < 0) | (side[later] != side[x]))
+        open_ &= 100 * np.minimum(size[later], size[x]) >= MIN_PERCENT * np.maximum(size[later], size[x])
+        if not open_.any():
+            continue
+        mine = shingle[start[x]:start[x + 1]]
+        is_mine[mine] = True
+        common = np.add.reduceat(is_mine[shingle[start[x + 1]:]], start[later] - start[x + 1], dtype=np.int64)
+        is_mine[mine] = False
+        for y in np.flatnonzero(open_ & (100 * common >= MIN_PERCENT * (size[later] + size[x] - common))) + x + 1:
+            if component[y] != component[x]:
+                yield doc[x], doc[y]
+                component[component == component[y]] = component[x]
+
+
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_pieces(batches):
+        work, *columns = (rows[c].to_numpy() for c in ("work", "doc_id", "root", "side"))
+        sets = rows["shingles"].combine_chunks()
+        size = pc.binary_length(sets).to_numpy().astype(np.int64) // 8
+        begin = int(np.frombuffer(sets.buffers()[1], dtype=np.int32)[sets.offset])
+        values = np.frombuffer(sets.buffers()[2], dtype=np.uint64, count=size.sum(), offset=begin)
+        ends = np.concatenate([[0], np.cumsum(size)])
+        edges = np.flatnonzero(np.concatenate([[True], work[1:] != work[:-1], [True]]))
+        links = [link for a, b in zip(edges, edges[1:])
+                 for link in _joining_links(*(c[a:b] for c in columns), values[ends[a]:ends[b]], size[a:b])]
+        if links:
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
+
+
+def links_within(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of documents in one piece of ``work``. Those with the same
+    ``side`` are not compared, unless it is -1. Every link is confirmed on full shingle sets."""
+    return (members.join(sets, "doc_id").repartition("work").sortWithinPartitions("work", "side")
+            .mapInArrow(_confirm, "a long, b long"))
 
-    return (pairs.select("a", "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-            .mapInArrow(confirm, "a long, b long"))
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links among the ``pairs`` of a document and a hub: ``doc_id``, ``root``, ``hub``, ``hub_root``."""
+    crowds = stored(pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks")), "crowds")
+    work = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).alias("work")
+    placed = pairs.join(crowds, "hub")
+    side = lambda number: F.lit(number).cast("long").alias("side")
+    hubs = placed.select(work, side(0), F.col("hub").alias("doc_id"), F.col("hub_root").alias("root")).distinct()
+    return links_within(hubs.union(placed.select(work, side(1), "doc_id", "root")), sets)
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -272,24 +344,27 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     meeting = meeting_documents(single)
     pairs = stored(candidate_pairs(meeting), "candidates")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = _sets_of(pairs, texts)
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), texts)
 
     order = F.struct(F.xxhash64("b"), "b")
     likely = pairs.where(F.col("estimate") >= LIKELY_ESTIMATE)
     likely = likely.select("a", "b").union(likely.select("b", "a"))
-    first_tries = (likely.where(F.xxhash64("b") < F.xxhash64("a")).groupBy("a")
-                   .agg(F.min(order).alias("to")).select("a", F.col("to.b").alias("b")))
+    first_tries = (likely.where(F.xxhash64("b") < F.xxhash64("a")).groupBy("a").agg(F.min(order).alias("to"))
+                   .select(F.col("a").alias("doc_id"), F.col("a").alias("root"), F.col("to.b").alias("hub"),
+                           F.col("to.b").alias("hub_root")))
     links = stored(confirmed(stored(first_tries, "first-tries"), sets), "confirmed")
 
     roots = stored(connected_components(links), "roots")
-    apart = (pairs.join(roots.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left")
-             .join(roots.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b", "left")
-             .where("coalesce(root_a, a) <> coalesce(root_b, b)"))
-    links = links.union(confirmed(apart, sets))
+    apart = (pairs.select(F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("doc_id"), "hub")
+             .join(roots.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left")
+             .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
+             .select("doc_id", F.coalesce("root", "doc_id").alias("root"), "hub", F.coalesce("hub_root", "hub").alias("hub_root"))
+             .where("root <> hub_root"))
+    links = links.union(confirmed(stored(apart, "apart"), sets))
 
     roots = stored(connected_components(links), "roots")
-    across = stored(pairs_across(meeting, roots).join(pairs, ["a", "b"], "left_anti"), "across")
-    links = roots.toDF("a", "b").union(confirmed(across, _sets_of(across, texts))).union(copy_links)
+    members = stored(members_apart(meeting, roots), "members-apart")
+    links = roots.toDF("a", "b").union(links_within(members, _sets_of(members, texts))).union(copy_links)
 
     roots = stored(connected_components(links), "roots").select(F.col("node").alias("doc_id"), "root")
     component = F.coalesce("root", "doc_id")

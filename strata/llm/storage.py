@@ -1,18 +1,5 @@
 """Intermediate tables on the shared work folder."""
 
-from __future__ import annotations
+from strata.session import stored
 
-from pyspark.sql import DataFrame
-
-from strata.session import fresh_dir
-
-
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` as Parquet under the shared folder and read them back.
-
-    Later steps start from the written files, so a lost executor costs a read,
-    not the work before it, and they read only the columns they use.
-    """
-    path = f"{fresh_dir(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+__all__ = ["stored"]
