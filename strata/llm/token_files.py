@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -115,13 +117,20 @@ class WordEncoder:
             at = first[places]
             texts = [data[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist(), strict=True)]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found])
+            counts = np.array([len(ids) for ids in found])
+            return np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=counts.sum()), counts
 
         ids, counts = self.memory.encode(keys, place, search)
         total = np.concatenate([[0], np.cumsum(counts)])
         return ids, total[words.first[1:]] - total[words.first[:-1]]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """The encoder of a Python worker, which remembers words from one task to the next."""
+    return WordEncoder(model)
+
+
 def write_token_files(docs: DataFrame, model: str, end_id: int, folder: str) -> DataFrame:
     """Encode all texts in ascending ``doc_id`` order, one file for each range of ids.
 
@@ -136,7 +145,7 @@ def write_token_files(docs: DataFrame, model: str, end_id: int, folder: str) ->
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        name, encoder, first = f"tokens-{TaskContext.get().partitionId():06d}.ids", WordEncoder(model), 0
+        name, encoder, first = f"tokens-{TaskContext.get().partitionId():06d}.ids", word_encoder(model), 0
         with new_file(folder, name) as file:
             writer = PackedWriter(file, bits)
             for batch in batches:

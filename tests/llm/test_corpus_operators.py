@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -173,6 +174,19 @@ def test_special_tokens_in_texts_keep_their_ids():
     assert whole[0] == [806, 49407, 1131]
 
 
+def test_token_files_match_the_plain_library(spark, docs, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    tokenizer, start, expected = Tokenizer.from_str(model), 0, {}
+    for i, text, _ in docs:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        expected[i] = (start, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
+        start += len(ids)
+    folder = f"{tmp_path}/files"
+    index = token_files.write_token_files(spark.createDataFrame(docs, DOCS), model, 1, folder)
+    assert {r[0]: tuple(r[1:]) for r in token_files.read_token_files(index, folder).collect()} == expected
+
+
 def test_archives_name_the_first_copy(spark, tmp_path):
     pages = [(3, "u", "same"), (1, "u\nv", "same"), (2, None, None), (4, "u", ""), (None, "u", "x"), (5, "u", "é\r\n\r\n")]
     folder = f"{tmp_path}/archives"
