@@ -225,8 +225,8 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         work = rows["work"].to_numpy()
         # The last piece of work may go on in the next batch.
         n = len(work) if batch is None else int(np.flatnonzero(work != work[-1])[-1]) + 1
-        waiting = rows.slice(n).to_batches()
-        yield rows.slice(0, n).combine_chunks()
+        waiting = pa.Table.from_batches(rows.slice(n).to_batches(), rows.schema).combine_chunks().to_batches()
+        yield rows.slice(0, n)
 
 
 def _with_close_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,8 +312,12 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def links_within(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join the components of documents in one piece of ``work``. Those with the same
-    ``side`` are not compared, unless it is -1. Every link is confirmed on full shingle sets."""
-    return (members.join(sets, "doc_id").repartition("work").sortWithinPartitions("work", "side")
+    ``side`` are not compared, unless it is -1. Every link is confirmed on full shingle sets.
+
+    The number of partitions is given because sets are large: merged ones would take a task too much memory.
+    """
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (members.join(sets, "doc_id").repartition(partitions, "work").sortWithinPartitions("work", "side")
             .mapInArrow(_confirm, "a long, b long"))
 
 
