@@ -93,6 +93,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     ``record_type`` and ``refers_to``.
 
     Size and digest of a response are taken from its payload; a revisit has them in its headers.
+    There are as many partitions as archives, which adaptive execution would merge by the size of their names.
     """
     def page(name: str | None) -> int | None:
         number = (name or "").removeprefix("<urn:page:").rstrip(">")
@@ -117,7 +118,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     ("record_type", pa.string()), ("refers_to", pa.int64())]))
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return archives.repartition("archive").mapInArrow(read, schema)
+    return archives.repartition(max(archives.count(), 1), "archive").mapInArrow(read, schema)
 
 
 def page_archives(spark: SparkSession, tables: str) -> DataFrame:

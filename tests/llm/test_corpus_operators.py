@@ -11,9 +11,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm import (decontamination, host_reputation, near_duplicates, page_text, personal_data,
+from strata.llm import (decontamination, host_reputation, near_duplicates, personal_data,
                         quality_classifier, quality_rules, token_files, web_archive)
 from strata.llm.text_stats import statistics
 
@@ -199,23 +200,10 @@ def test_archives_name_the_first_copy(spark, tmp_path):
     assert len(result[3].payload_digest) == len(hashlib.sha1().digest()) * 8 // 5
 
 
-def test_template_texts_are_left_out():
-    page = ("<html><head><title>t</title></head><body><header>Site</header><div class='menu'>a</div><div><p>Read more on our "
-            "site</p></div><div><h1>Title {0}</h1><p>Text&nbsp;{0} <b>bold</b><p>a &lt; b<script>'</p>'</script></div>"
-            "<div id=comments><p>reader</p></div></body>")
-    texts = page_text.main_texts([page.format(k) for k in range(8)])
-    assert texts[3] == "Title 3\nText 3 bold\na < b" or texts[3] == "Title 3\nText 3 bold"
-    article = "<nav>x</nav><article><h1>A</h1>one<br>two<p>three</article><footer>f</footer>"
-    assert page_text.main_texts([article, "", "<p", "<b>" * 3000]) == ["A\none two\nthree", "", "<p", ""]
-
-
-@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=no-sidebar", "div id='sidebar'", "form"])
-def test_layouts_around_an_article_keep_its_text(wrapper):
-    page = f"<{wrapper}><div class='wide menu'>m</div><article><p>one</p><div class=ad>buy</div></article></{wrapper.split()[0]}>"
-    assert page_text.main_texts([page]) == ["one"]
-    assert page_text.main_texts(["<div class='no-sidebar'><p>one</p></div><div class='sidebar left'>s</div>"]) == ["one"]
-
-
-def test_passages_that_articles_share_are_kept():
-    page = "<div><p>Read more</p></div><article><h1>Title {0}</h1><p>shared passage</p></article>"
-    assert page_text.main_texts([page.format(k) for k in range(10)]) == [f"Title {k}\nshared passage" for k in range(10)]
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    folder = f"{tmp_path}/archives"
+    pages = spark.createDataFrame([(k, "u", f"page {k}") for k in range(80)], "page_id long, url string, html string")
+    records = web_archive.resolve_revisits(pages).repartition(8)
+    read = web_archive.read_archives(web_archive.write_archives(records, folder), folder)
+    by_task = read.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in by_task) == 80 and len(by_task) >= 3
