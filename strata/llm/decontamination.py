@@ -25,6 +25,8 @@ from strata.llm.wordhash import text_blocks
 
 TILE_WORDS = 5
 MIN_COVERAGE = 0.5
+# Seeds that a task makes at once.
+PIECE_SEEDS = 2_000_000
 BLOCK_ITEMS, BLOCK_CHARS = 20_000, 8_000_000
 LEAKS = "leaks array<struct<item_id: long, coverage: double, tiles: int, longest: int>>"
 
@@ -58,41 +60,69 @@ class Passages:
             maybe = self.known[hashes >> np.uint64(42)]
             at, hashes = at[maybe], hashes[maybe]
             low, high = (np.searchsorted(self.seed, hashes, side) for side in ("left", "right"))
-            repeats = high - low
-            entry = np.repeat(low - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
-            at = np.repeat(at, repeats)
-            text, item = words.text[at], self.item[entry]
-            order = np.lexsort((at, item, text))
-            cuts = np.flatnonzero(np.diff(text[order]) | np.diff(item[order])) + 1
-            for same in np.split(order, cuts) if len(order) else []:
-                k = int(item[same[0]])
-                tiles = greedy_tiles(self.at[entry[same]], at[same])
+            hit = high > low
+            text, item, item_at, text_at, length = self._matches(words.text, at[hit], low[hit], (high - low)[hit])
+            cuts = np.flatnonzero(np.diff(text) | np.diff(item)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(text)]) if len(text) else []:
+                k = int(item[a])
+                tiles = greedy_tiles(item_at[a:b], text_at[a:b], length[a:b])
                 coverage = sum(tiles) / self.sizes[k]
                 if coverage >= MIN_COVERAGE:
-                    found[block.first + int(text[same[0]])].append(
+                    found[block.first + int(text[a])].append(
                         {"item_id": self.ids[k], "coverage": coverage, "tiles": len(tiles), "longest": max(tiles)})
         return found
 
-
-def greedy_tiles(item_at: np.ndarray, text_at: np.ndarray) -> list[int]:
-    """Lengths in words of the tiles that seeds at these word positions form, longest first.
-
-    Of equally long matches the one that comes first in the text is marked.
+    def _matches(self, text_of: np.ndarray, at: np.ndarray, low: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        """Matches in order of text and item: text, item, first word in the item and in the text, number of seeds.
+
+        A word repeated many times in text and item gives a seed for every two places, but only
+        one match for every distance between them. So seeds are made piece by piece.
+        """
+        total = np.cumsum(repeats)
+        pieces = np.unique(np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, PIECE_SEEDS))[1:])
+        matches = []
+        for part in np.split(np.arange(len(at)), pieces):
+            n = repeats[part]
+            entry = np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            text_at = np.repeat(at[part], n)
+            matches.append(_joined(np.stack([text_of[text_at], self.item[entry], self.at[entry], text_at,
+                                             np.ones(len(entry), np.int64)])))
+        return matches[0] if len(matches) == 1 else _joined(np.concatenate(matches, axis=1))
+
+
+def _joined(matches: np.ndarray) -> np.ndarray:
+    """Sort matches and make one of those that continue each other."""
+    text, item, item_at, text_at, length = matches
+    order = np.lexsort((text_at, text_at - item_at, item, text))
+    text, item, item_at, text_at, length = matches = matches[:, order]
+    goes_on = ((np.diff(text) == 0) & (np.diff(item) == 0) & (np.diff(text_at) == length[:-1])
+               & (np.diff(item_at) == length[:-1]))
+    start = np.flatnonzero(np.concatenate([[True], ~goes_on])[:len(length)])
+    joined = matches[:, start]
+    if len(start):
+        joined[4] = np.add.reduceat(length, start)
+    return joined
+
+
+def greedy_tiles(item_at: np.ndarray, text_at: np.ndarray, length: np.ndarray) -> list[int]:
+    """Lengths in words of the tiles that matches form, longest first.
+
+    A match has its first word at ``item_at`` and ``text_at`` and holds ``length`` seeds. Of equally long
+    ones the one that comes first in the text is marked, then the one that comes last in the item.
     """
-    order = np.lexsort((text_at, text_at - item_at))
-    item_at, text_at = item_at[order], text_at[order]
     tiles = []
-    while len(text_at):
-        breaks = np.flatnonzero((np.diff(text_at) != 1) | (np.diff(item_at) != 1)) + 1
-        start = np.concatenate([[0], breaks])
-        length = np.diff(np.append(start, len(text_at))) + TILE_WORDS - 1
-        best = min(range(len(start)), key=lambda k: (-length[k], text_at[start[k]])) if len(start) < 50 else int(
-            np.lexsort((text_at[start], -length))[0])
-        size, i, j = int(length[best]), item_at[start[best]], text_at[start[best]]
+    while len(length):
+        longest = np.flatnonzero(length == length.max())
+        best = longest[np.lexsort((-item_at[longest], text_at[longest]))[0]]
+        size, marked = int(length[best]) + TILE_WORDS - 1, (item_at[best], text_at[best])
         tiles.append(size)
-        free = (((item_at >= i + size) | (item_at + TILE_WORDS <= i))
-                & ((text_at >= j + size) | (text_at + TILE_WORDS <= j)))
-        item_at, text_at = item_at[free], text_at[free]
+        for side in (0, 1):  # cut the marked words out of all matches
+            begin = (item_at, text_at)[side]
+            before = np.clip(marked[side] - TILE_WORDS + 1 - begin, 0, length)
+            after = np.clip(marked[side] + size - begin, 0, length)
+            item_at, text_at = np.concatenate([item_at, item_at + after]), np.concatenate([text_at, text_at + after])
+            length = np.concatenate([before, length - after])
+            item_at, text_at, length = item_at[length > 0], text_at[length > 0], length[length > 0]
     return tiles
 
 

@@ -86,11 +86,22 @@ def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
+def _free_words(text: str, spans: list[Span]) -> Iterator[re.Match]:
+    """The words of a text that don't touch its protected values, which are in order of their start."""
+    k, covered = 0, 0
+    for m in _WORD.finditer(text):
+        while k < len(spans) and spans[k][0] < m.end():
+            covered = max(covered, spans[k][2])
+            k += 1
+        if covered <= m.start():
+            yield m
+
+
 def _terms(text: str, spans: list[Span]) -> set[str]:
     """The distinct words of a text outside its protected values."""
     if not spans:
         return {word.lower() for word in set(_WORD.findall(text))}
-    return {m[0].lower() for m in _WORD.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e in spans)}
+    return {m[0].lower() for m in _free_words(text, spans)}
 
 
 def _contexts(text: str) -> list[int]:
@@ -203,9 +214,8 @@ def all_spans(text: str, terms: list[frozenset[str]]) -> list[Span]:
     """Protected values, and the disclosing terms outside them."""
     spans = protected_spans(text)
     if any(terms):
-        spans += [(m.start(), 5, m.end()) for m in _WORD.finditer(text)
-                  if any(m[0].lower() in block for block in terms)
-                  and not any(s < m.end() and m.start() < e for s, _, e in spans)]
+        spans += [(m.start(), 5, m.end()) for m in _free_words(text, spans)
+                  if any(m[0].lower() in block for block in terms)]
     return sorted(spans)
 
 
