@@ -12,7 +12,7 @@ from strata.operators import checks
 from strata.operators.typing import unreadable
 from strata.plans import players
 from strata.plans.player_checks import load_rules, run_player_checks as _run_player_checks
-from strata.session import fresh_dir, materialize
+from strata.session import fresh_dir, stored
 from strata.sources.tables import read_table
 
 # Staged e-mails must look like local-part@domain.label; '$' is the very end.
@@ -28,7 +28,7 @@ ACCEPTED_CODES = {"national_id_type_code": [1, 2, 3], "currency_code": [4, 14],
 
 def run_player_checks(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """The declared checks of ``check_rules`` over staging and the gold tables."""
-    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
+    layers = player_layers(stored(staging(spark, root, as_of), "staging"), as_of)
     rules = load_rules(read_table(spark, root, "check_rules"))
     return _run_player_checks(rules, layers.staging, layers.dimension, layers.exceptions,
                               layers.mart)
@@ -88,14 +88,14 @@ def check_email_pattern(spark: SparkSession, root: str, as_of: str = RUN_TIME) -
 
 def check_no_underage_in_dimension(spark: SparkSession, root: str,
                                    as_of: str = RUN_TIME) -> DataFrame:
-    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
+    layers = player_layers(stored(staging(spark, root, as_of), "staging"), as_of)
     return checks.check_no_leak(layers.dimension, layers.staging, "player_id",
                                 F.col("is_underage") == F.lit(True))
 
 
 def check_gold_keys_in_staging(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """Dimension and exception ids without a staging row (referential integrity)."""
-    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
+    layers = player_layers(stored(staging(spark, root, as_of), "staging"), as_of)
     gold = (layers.dimension.select(F.lit("dimension").alias("relation"), "player_id")
             .unionByName(layers.exceptions.select(F.lit("exceptions").alias("relation"),
                                                   "player_id")))
@@ -104,8 +104,8 @@ def check_gold_keys_in_staging(spark: SparkSession, root: str, as_of: str = RUN_
 
 def run_handwritten_checks(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
     """Checks written as queries whose rows are violations, reported like the declared ones."""
-    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
-    dimension, history = materialize(layers.dimension), read_table(spark, root, "status_history")
+    layers = player_layers(stored(staging(spark, root, as_of), "staging"), as_of)
+    dimension, history = stored(layers.dimension, "dimension"), read_table(spark, root, "status_history")
     mart_players = players.city_mart(dimension).agg(F.coalesce(F.sum("players"), F.lit(0)).alias("in_mart"))
     uncovered = mart_players.where(F.col("in_mart") != dimension.count())
     several_open = (history.where("valid_to IS NULL").groupBy("player_id").count().where("count > 1"))

@@ -10,7 +10,7 @@ from strata.jobs.layers import BRONZE_SQL, STAGING_CTE
 from strata.operators import scd2
 from strata.plans import players
 from strata.plans.player_checks import load_rules, run_player_checks
-from strata.session import materialize
+from strata.session import stored
 from strata.sources.layers import materialize_table
 from strata.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def snapshot_player_status(spark: SparkSession, root: str, as_of: str = RUN_TIME
     """Close each player's open version when its staged delivery is newer, open
     a new one. The whole new history is returned; it replaces the stored one only
     when no error-level check of ``check_rules`` fails."""
-    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
+    layers = player_layers(stored(staging(spark, root, as_of), "staging"), as_of)
     new_history = snapshot(status_history(spark, root), layers.staging)
     report = run_player_checks(load_rules(read_table(spark, root, "check_rules")), layers.staging,
                                layers.dimension, layers.exceptions, layers.mart)

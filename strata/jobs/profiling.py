@@ -12,7 +12,7 @@ from strata.jobs.layers import (BRONZE_SQL, DIMENSION_SQL, EXCEPTIONS_SQL, LATES
                                 STAGING_CTE)
 from strata.operators import profile
 from strata.plans import players
-from strata.session import materialize
+from strata.session import stored
 from strata.sources.tables import read_table
 
 # Minutes within which a load counts as fresh.
@@ -118,7 +118,7 @@ def layer_reconciliation(spark: SparkSession, root: str, as_of: str = RUN_TIME)
     """Row counts of every layer built from the raw table, in one plan; the
     shared staging shuffle is computed once and reused."""
     raw_df = raw(spark, root)
-    layers = player_layers(materialize(staging(spark, root, as_of)), as_of)
+    layers = player_layers(stored(staging(spark, root, as_of), "staging"), as_of)
     named = [("raw", raw_df), ("bronze", players.build_bronze(raw_df)),
              ("staging", layers.staging), ("dimension", layers.dimension),
              ("exceptions", layers.exceptions), ("mart", layers.mart)]

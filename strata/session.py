@@ -70,18 +70,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
-    shared checkpoint folder, for results that several later steps read; a
-    lost executor does not force the whole upstream plan to run again."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def stored(rows, purpose: str):
     """Write ``rows`` as Parquet under the shared folder and read them back.
 
-    Like ``materialize``, but later steps read only the columns they use.
+    For results that several later steps read: each reads only the columns it uses, and a
+    lost executor does not force the whole upstream plan to run again.
     """
     path = f"{fresh_dir(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(path)

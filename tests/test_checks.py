@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from strata.jobs import checks
@@ -22,3 +24,9 @@ def test_an_underage_player_in_the_dimension_is_reported(spark):
     staged = spark.createDataFrame([("1", True), ("2", False), ("3", None)], "player_id string, is_underage boolean")
     leak = check_no_leak(staged.select("player_id"), staged, "player_id", "is_underage")
     assert [r.player_id for r in leak.collect()] == ["1"]
+
+
+def test_checks_read_only_their_columns(spark, sf0001):
+    plan = checks.check_gold_keys_in_staging(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<([^>]*)>", plan))))
+    assert "player_id" in read and not read & {"address", "alias", "phone", "city", "_file_name"}
