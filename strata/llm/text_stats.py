@@ -84,7 +84,7 @@ def _lines(block: TextBlock, words) -> tuple[np.ndarray, np.ndarray]:
     start = np.unique(np.concatenate([block.offsets[:-1], breaks + 1]))
     start = start[start < len(block.data)]
     text = np.searchsorted(block.offsets, start, side="right") - 1
-    end = np.append(start[1:], len(block.data))
+    end = np.append(start, len(block.data))[1:]
     end = end - ((end > start) & (block.data[end - 1] == 10))
     filled = np.searchsorted(words.start, end) > np.searchsorted(words.start, start)
     return text[filled], words.span_hash(start[filled], end[filled])
