@@ -44,7 +44,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to ``documents``; each starts from the written result of the one before."""
+    """Apply all stages to ``documents``; each starts from the written result of the one before.
+
+    Documents with a NULL, empty or very short text are rejected by the first stage. Rows that repeat a kept
+    document with its id stay repeated, and rows without an id are never taken for duplicates. Long texts are
+    worked on whole. An empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
