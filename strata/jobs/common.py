@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import players
 from strata.session import checkpoint_root
-from strata.sources.layers import layer_path
+from strata.sources.layers import layer_path, materialize_view
 from strata.sources.tables import read_table
 
 # Run time used by the jobs over the shipped tables unless another is given:
@@ -22,6 +22,9 @@ EMPTY_MARK = "1900-01-01 00:00:00"
 # Environment whose tables the jobs replace.
 ENVIRONMENT = "dev"
 
+# Name of the staging view in the session.
+STAGING_VIEW = "stg_player_data"
+
 
 def target(spark: SparkSession, layer: str, name: str) -> str:
     """Where a job keeps its table: the same place on every run."""
@@ -37,7 +40,9 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
-    return players.stage_players(bronze(spark, root), as_of)
+    """The staging view over the tables in ``root``. It is published for them first, so that a job
+    never reads the staging of other tables or of an earlier run time."""
+    return materialize_view(players.stage_players(bronze(spark, root), as_of), STAGING_VIEW)
 
 
 @dataclass

@@ -9,7 +9,7 @@ from strata.plans import players
 from strata.plans.mart_changes import CurrentMart
 from strata.plans.raw_compaction import distinct_records
 from strata.session import fresh_dir
-from strata.sources.layers import materialize_table, materialize_view
+from strata.sources.layers import materialize_table
 
 
 def build_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -18,14 +18,10 @@ def build_bronze(spark: SparkSession, root: str) -> DataFrame:
     return materialize_table(bronze(spark, root), target(spark, "bronze", "bronze_player_data"))
 
 
-# Name of the staging view in the session.
-STAGING_VIEW = "stg_player_data"
-
-
 def stage_players(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:
-    """The staging view, published in the session for later jobs: one row per
+    """The staging view that the gold, incremental and snapshot jobs read: one row per
     player with codes and flags, evaluated on every read."""
-    return materialize_view(staging(spark, root, as_of), STAGING_VIEW)
+    return staging(spark, root, as_of)
 
 
 def build_player_dimension(spark: SparkSession, root: str, as_of: str = RUN_TIME) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import history, layers
-from strata.jobs.common import target
+from strata.jobs.common import RUN_TIME, STAGING_VIEW, target
 from strata.plans import players
 from strata.sources.layers import list_versions, materialize_table, read_current
 from tests.test_runs import plan_text
@@ -26,6 +26,14 @@ def test_city_mart_counts_the_players_of_the_dimension(spark, data_root):
         assert mart.agg(F.sum("players")).first()[0] == dimension.count()
 
 
+def test_gold_jobs_read_the_published_staging(spark, sf001, sf0001):
+    layers.stage_players(spark, sf0001)  # the staging of other tables must not be read
+    dimension = layers.build_player_dimension(spark, sf001)
+    published = players.player_dimension(spark.table(STAGING_VIEW), RUN_TIME)
+    assert published.count() == dimension.count() > 0
+    assert published.exceptAll(dimension).isEmpty()
+
+
 def test_jobs_replace_their_table(spark, sf001, sf0001):
     layers.build_player_dimension(spark, sf001)
     last = layers.build_player_dimension(spark, sf0001)
