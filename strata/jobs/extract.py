@@ -104,9 +104,10 @@ def backfill_extract_windows(spark: SparkSession, root: str,
 
 
 def _typed_record(rows: DataFrame) -> DataFrame:
-    """Landing rows with a ``record`` of all their values, typed as in bronze."""
-    typed = {c: players.TYPE_PARSERS[c](F.col(c).cast("string")) for c in players.TYPE_PARSERS}
-    return rows.withColumn("record", F.struct(*(typed.get(c, F.col(c)).alias(c) for c in players.LANDING_COLUMNS)))
+    """Landing rows with a ``record``, the digest of all their values, typed as in bronze."""
+    typed = {f"_typed_{c}": parse(F.col(c).cast("string")) for c, parse in players.TYPE_PARSERS.items()}
+    record = extract.record_digest([F.col(f"_typed_{c}" if c in players.TYPE_PARSERS else c) for c in players.LANDING_COLUMNS])
+    return rows.withColumns(typed).withColumn("record", record).drop(*typed)
 
 
 def changed_accounts(source: DataFrame, delivered: DataFrame) -> DataFrame:

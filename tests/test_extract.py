@@ -81,3 +81,11 @@ def test_changed_accounts_are_extracted_once(spark, sf0001, tmp_path):
     loaded = csv_format.read_csv(spark, path, players.LANDING_COLUMNS).withColumns(
         {"_file_name": F.lit("players/new"), "_loaded_at": F.lit("2030-01-01").cast("timestamp_ntz")})
     assert jobs.changed_accounts(accounts, delivered.unionByName(loaded)).count() == 0
+
+
+def test_changed_accounts_compare_digests_of_whole_records(spark):
+    """Made-up values: a record is moved between tasks as 32 bytes, and no two of these records are equal."""
+    values = [("ab", "c"), ("a", "bc"), ("", "abc"), (None, "abc"), ("-", None), (None, "-"), ("2:ab", "")]
+    digests = [bytes(r[0]) for r in spark.createDataFrame(values * 2, "a string, b string")
+               .select(extract.record_digest([F.col("a"), F.col("b")])).collect()]
+    assert {len(d) for d in digests} == {32} and len(set(digests)) == len(values) and digests[:7] == digests[7:]
