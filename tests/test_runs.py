@@ -14,6 +14,7 @@ from strata.operators.incremental import mark_value, upsert_newest
 from strata.plans import players
 from strata.sources import csv_format
 from strata.streaming import ingest
+from strata.streaming.state import LatestByKey
 
 SCHEMA = "k string, v string, t timestamp_ntz, f string"
 
@@ -160,3 +161,12 @@ def test_wall_time_text_ignores_the_session_zone(spark):
     assert got == [hashlib.md5(b"0|2026-03-08 02:14:18.785826").hexdigest(),
                    hashlib.md5(b"1|2026-03-08 02:00:00.000000").hexdigest()]
     assert landed == ["2026-03-08 02:14:18.785826", "2026-03-08 02:00:00"]
+
+
+def test_state_that_covers_all_batches_is_not_written_again(spark, tmp_path):
+    rows = spark.createDataFrame([("1", 1, "a"), ("1", 2, "b"), ("2", 1, "a")], "id string, at int, batch string")
+    rows.write.partitionBy("batch").parquet(f"{tmp_path}/rows")
+    state = LatestByKey(spark, f"{tmp_path}/state", ["id"], ["at"])
+    first, again, later = (state.fold_new_partitions(f"{tmp_path}/rows", "batch", run, ["id", "at"]) for run in (5, 5, 6))
+    assert sorted(map(tuple, first.collect())) == [("1", 2), ("2", 1)]
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles()) == sorted(later.inputFiles())
