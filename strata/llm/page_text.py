@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template. Every page is parsed where it lies and gives
-its blocks of text and its shape, the tree of its block elements. The most frequent
+its blocks of text and its shape, the tree of all its block elements. The most frequent
 shape of a host is the reference; simple tree matching aligns each other shape with
 it, which finds the largest set of equal nodes in equal order. A text that stands in
 the same slot on nearly all pages of the host belongs to the template; texts that
@@ -186,27 +186,44 @@ def blocks(root: Node) -> list[tuple[int, bool, str]]:
     return [block for block in texts if block[2]]
 
 
+def _inner_blocks(node: Node) -> Iterator[Node]:
+    """The nearest block elements inside an element, also those that inline elements hold."""
+    waiting = node.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        if isinstance(child, str):
+            continue
+        if child.tag in INLINE and not child.aside:
+            waiting.extend(reversed(child.children))
+        else:
+            yield child
+
+
 def shape_of(root: Node) -> str:
-    """Number the places of a page's block elements and return its shape: parent and label of every place.
+    """Number the places of all block elements of a page and return its shape: parent and label of every place.
 
     Neighbours of one kind, and siblings that follow the same kind of sibling, share a place, so a list of
-    any length looks the same. The inside of a main element is content and has no places of its own.
+    any length looks the same. Menus, adverts and the like have places of their own, labelled ``~``: they
+    tell parts of a page apart, but don't change the places of the siblings around them.
     """
     shape, members = [], [[root]]
     for parent, nodes in enumerate(members):  # grows while places are found
         places: dict[tuple[str, str], int] = {}
         for node in nodes:
-            before, place = "", 0
-            for child in node.children if node.tag not in MAIN else ():
-                if isinstance(child, str) or child.tag in INLINE or child.aside:
-                    continue
-                if child.tag != before:
-                    place = places.setdefault((before, child.tag), len(members))
+            before = ""
+            for child in _inner_blocks(node):
+                label = f"~{child.tag}" if child.aside else child.tag
+                if label != before:
+                    place = places.setdefault((before, label), len(members))
                     if place == len(members):
                         members.append([])
-                        shape.append(f"{parent}:{child.tag}")
-                members[place].append(child)
-                child.place, before = place, child.tag
+                        shape.append(f"{parent}:{label}")
+                    child.place = place
+                else:
+                    child.place = last
+                members[child.place].append(child)
+                if not child.aside:
+                    before, last = label, child.place
     return " ".join(shape)
 
 

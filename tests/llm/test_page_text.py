@@ -48,6 +48,15 @@ def test_simple_tree_matching_keeps_order_and_finds_the_largest_match():
     assert page_text.align(reference, "0:ul 0:div") == [0, 2, 3]
 
 
+def test_whole_pages_are_aligned(spark):
+    """Menus, forms and the inside of articles are part of the tree, so they tell equal elements apart."""
+    page = page_text.parse("<nav><ul><li>a</ul></nav><article><h1>b</h1><b><p>c</p></b><div class=ad>d</div></article>")
+    assert page_text.shape_of(page) == "0:~nav 0:article 1:ul 2:h1 2:p 2:~div 3:li"
+    menu, form = "<div><nav>m</nav><p>Welcome</p></div><hr>", "<div><form>f</form><p>Write to us</p></div>"
+    pages = [f"{menu if k % 5 else ''}{form}<h2>Story {k}</h2>" for k in range(10)]
+    assert main_texts(spark, pages) == [f"Story {k}" for k in range(10)]
+
+
 @pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div class=no-sidebar", "div id='sidebar'", "form"])
 def test_layouts_around_an_article_keep_its_text(spark, wrapper):
     page = f"<{wrapper}><div class='wide menu'>m</div><article><p>one</p><div class=ad>buy</div></article></{wrapper.split()[0]}>"
