@@ -1,17 +1,15 @@
 """Streaming upsert of raw deliveries into the upserted player table.
 
-The stream types each delivery, keeps rows loaded after the bookmark (fixed
-when the stream starts) and reduces them with a streaming aggregation of
-``max(struct(_loaded_at, _file_name, row))`` per player in update mode:
-Spark's state store keeps every player's newest change, so an older late row
-never replaces a newer one, and each micro-batch emits only the players whose
-newest change moved. ``foreachBatch`` writes those rows to the micro-batch's
-own partition of a change log (dynamic partition overwrite), so a micro-batch
-replayed after a restart rewrites the same partition. A micro-batch costs
-work in proportion to its own rows.
+Of each micro-batch, the stream types the deliveries loaded after the bookmark
+(fixed when the stream starts) and reduces them to the newest per player.
+``foreachBatch`` writes those rows to the micro-batch's own partition of a change
+log (dynamic partition overwrite), so a micro-batch replayed after a restart
+rewrites the same partition. A micro-batch costs work and memory in proportion to
+its own rows: the log holds the players' changes, so no state store keeps them too.
 
 The target is the starting table merged with the newest logged change per
-player (merge on read); writing that merge out compacts the target.
+player (merge on read), so an older late row never replaces a newer one in
+whichever micro-batch it came; writing that merge out compacts the target.
 """
 
 from __future__ import annotations
@@ -32,8 +30,7 @@ LOG_BATCH = "_stream_batch"
 
 
 def newest_changes(deliveries: DataFrame, mark) -> DataFrame:
-    """Per player, the newest typed delivery loaded after ``mark``; on a stream
-    this is a stateful aggregation to run in update mode."""
+    """Per player, the newest typed delivery loaded after ``mark``."""
     typed = players.to_state_rows(players.build_bronze(deliveries.select(*players.RAW_COLUMNS)))
     return latest_per_key(rows_since(typed, "_loaded_at", mark), [KEY], players.NEWEST_FIRST)
 
@@ -56,8 +53,11 @@ def start_upsert_stream(spark: SparkSession, deliveries: DataFrame, log_table: s
                         available_now: bool = True) -> StreamingQuery:
     """Start merging a stream of raw deliveries; the bookmark is fixed at start."""
     fn = batch_fn or change_log_writer(spark, log_table, checkpoint)
-    writer = (newest_changes(deliveries, mark).writeStream.outputMode("update")
-              .foreachBatch(fn).option("checkpointLocation", checkpoint))
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        fn(newest_changes(batch, mark), batch_id)
+
+    writer = deliveries.writeStream.foreachBatch(write_changes).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

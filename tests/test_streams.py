@@ -129,3 +129,12 @@ def test_two_streams_keep_each_others_changes(spark, tmp_path):
         mart.start_mart_stream(spark, rows, state, table, f"{folder}-mart", as_of).awaitTermination()
     assert upsert.logged_changes(spark, log).count() == 80
     assert [r.players for r in mart.current_mart(spark, table).collect()] == [80]
+
+
+def test_upsert_stream_keeps_players_only_in_its_log(spark, tmp_path):
+    log, ckpt = tmp_path / "log", tmp_path / "ckpt"
+    upsert.start_upsert_stream(spark, land(spark, str(tmp_path / "in")), str(log), str(ckpt),
+                               "2026-01-01 00:00:00").awaitTermination()
+    assert (ckpt / "commits").exists() and not (ckpt / "state").exists()
+    logged = spark.read.parquet(str(log)).groupBy(upsert.LOG_BATCH, upsert.KEY).count().collect()
+    assert len(logged) == 11 and all(r["count"] == 1 for r in logged)
